@@ -192,3 +192,22 @@ RUN_COUNTS_SQL = "WITH " + _CTES + r"""
 SELECT (SELECT count(*) FROM passages WHERE plate IS NOT NULL AND plate NOT IN ('00000000', 'null')) AS valid_passages,
        (SELECT count(DISTINCT device_id) * count(DISTINCT device_id) FROM loc WHERE x IS NOT NULL) AS device_pairs
 """
+
+# Plate state stored per ingest day: the latest day holding the plate wins, even
+# against a later event time stored on an earlier day; else the prior state.
+SINK_LAST_SEEN_DAILY_SQL = "WITH " + _CTES + r"""
+, per_day AS (
+  SELECT plate, CAST(floor(epoch_us(ingested_at) / 86400000000) AS BIGINT) AS day_no,
+         arg_max(passed_at, (passed_at, device_id)) AS passed_at,
+         arg_max(device_id, (passed_at, device_id)) AS device_id
+  FROM sightings GROUP BY plate, day_no
+),
+latest AS (
+  SELECT plate, arg_max(passed_at, day_no) AS passed_at, arg_max(device_id, day_no) AS device_id
+  FROM per_day GROUP BY plate
+)
+SELECT * FROM latest
+UNION ALL
+SELECT s.plate, s.passed_at, s.device_id FROM good_state s
+WHERE s.plate NOT IN (SELECT plate FROM latest)
+"""
