@@ -211,3 +211,326 @@ UNION ALL
 SELECT s.plate, s.passed_at, s.device_id FROM good_state s
 WHERE s.plate NOT IN (SELECT plate FROM latest)
 """
+
+# ---- reports ------------------------------------------------------------------------
+
+_FLOW_ROWS = "valid WHERE speed_raw IS DISTINCT FROM '0'"
+_ALERT_SET = "WITH " + _CTES + "," + _SEQUENCE + _SCORE.format(extra="") + r"""
+alerts AS (SELECT * FROM scored2 WHERE speed_mps > 30 AND distance_km > 3.0),
+"""
+
+FLOW_HOURLY_SQL = "WITH " + _CTES + f"""
+SELECT device_id, time_bucket(INTERVAL 1 hour, passed_at) AS hour, avg(speed) AS avg_speed,
+       count(plate) AS vehicle_count
+FROM {_FLOW_ROWS} GROUP BY 1, 2
+"""
+
+DEVICE_DAILY_SQL = "WITH " + _CTES + r"""
+SELECT device_id, CAST(passed_at AS DATE) AS day,
+       count(CASE WHEN speed_raw IS DISTINCT FROM '0' THEN plate END) AS vehicle_count,
+       avg(CASE WHEN speed_raw IS DISTINCT FROM '0' THEN speed END) AS avg_speed,
+       count(DISTINCT CASE WHEN plate IS NOT NULL AND plate NOT IN ('00000000', 'null') THEN plate END) AS distinct_plates
+FROM valid GROUP BY 1, 2
+"""
+
+_FLOW_CTE = f""",
+flow AS (
+  SELECT device_id, time_bucket(INTERVAL 1 minute, passed_at) AS minute, avg(speed) AS avg_speed,
+         count(plate) AS vehicle_count
+  FROM {_FLOW_ROWS} GROUP BY 1, 2
+)
+"""
+
+FLOW_PEAK_MINUTES_SQL = "WITH " + _CTES + _FLOW_CTE + r"""
+SELECT device_id, CAST(rank AS INTEGER) AS rank, minute, vehicle_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY vehicle_count DESC, minute) AS rank FROM flow
+) WHERE rank <= 3
+"""
+
+FLOW_HOUR_OF_DAY_SQL = "WITH " + _CTES + f""",
+hourly AS (
+  SELECT device_id, time_bucket(INTERVAL 1 hour, passed_at) AS hour, count(plate) AS vehicle_count
+  FROM {_FLOW_ROWS} GROUP BY 1, 2
+)
+SELECT device_id, CAST(hour(hour) AS INTEGER) AS hour_of_day, count(DISTINCT CAST(hour AS DATE)) AS days,
+       avg(vehicle_count) AS mean_vehicle_count, max(vehicle_count) AS max_vehicle_count
+FROM hourly GROUP BY 1, 2
+"""
+
+_INDEX_CTE = r""",
+cells AS (
+  SELECT device_id, direction, time_bucket(INTERVAL 1 minute, passed_at) AS minute, plate
+  FROM sightings GROUP BY ALL
+),
+pairs AS (
+  SELECT a.plate AS plate_a, b.plate AS plate_b, count(*) AS shared_cells,
+         min(a.minute) AS first_minute, max(a.minute) AS last_minute
+  FROM cells a JOIN cells b
+    ON a.device_id = b.device_id AND a.direction IS NOT DISTINCT FROM b.direction AND a.minute = b.minute
+   AND a.plate < b.plate
+  GROUP BY 1, 2 HAVING count(*) >= 3
+)
+"""
+
+COMPANION_CELL_SIZES_SQL = "WITH " + _CTES + _INDEX_CTE + r"""
+SELECT CAST(n AS INTEGER) AS plates_in_cell, count(*) AS cells
+FROM (SELECT count(*) AS n FROM cells GROUP BY device_id, direction, minute) GROUP BY 1
+"""
+
+COMPANION_PAIRS_SQL = "WITH " + _CTES + _INDEX_CTE + "SELECT * FROM pairs"
+
+TOP_COMPANIONS_SQL = "WITH " + _CTES + _INDEX_CTE + r"""
+, both_ways AS (
+  SELECT plate_a AS plate, plate_b AS companion, shared_cells FROM pairs
+  UNION ALL SELECT plate_b, plate_a, shared_cells FROM pairs
+)
+SELECT plate, CAST(rank AS INTEGER) AS rank, companion, shared_cells FROM (
+  SELECT *, row_number() OVER (PARTITION BY plate ORDER BY shared_cells DESC, companion) AS rank FROM both_ways
+) WHERE rank <= 5
+"""
+
+CLONE_SUSPECTS_SQL = _ALERT_SET + r"""
+ends AS (SELECT plate, prev_device_id AS d FROM alerts UNION ALL SELECT plate, device_id FROM alerts),
+devs AS (SELECT plate, count(DISTINCT d) AS devices FROM ends GROUP BY 1)
+SELECT a.plate, count(*) AS alerts, min(passed_at) AS first_alert_at, max(passed_at) AS last_alert_at,
+       any_value(devs.devices) AS devices, max(speed_mps) AS max_speed_mps
+FROM alerts a JOIN devs USING (plate) GROUP BY a.plate
+"""
+
+ALERT_DEVICE_PAIRS_SQL = _ALERT_SET + r"""
+x AS (SELECT 1)
+SELECT prev_device_id, device_id, count(*) AS alerts, count(DISTINCT plate) AS plates FROM alerts GROUP BY 1, 2
+"""
+
+TOP_ALERT_PLATES_SQL = _ALERT_SET + r"""
+counts AS (SELECT plate, count(*) AS alerts FROM alerts GROUP BY 1)
+SELECT CAST(rank AS INTEGER) AS rank, plate, alerts FROM (
+  SELECT *, row_number() OVER (ORDER BY alerts DESC, plate) AS rank FROM counts
+) WHERE rank <= 20
+"""
+
+ALERTS_HOURLY_SQL = _ALERT_SET + r"""
+x AS (SELECT 1)
+SELECT time_bucket(INTERVAL 1 hour, passed_at) AS hour, count(*) AS alerts, count(DISTINCT plate) AS plates
+FROM alerts GROUP BY 1
+"""
+
+SAME_SECOND_CONFLICTS_SQL = _ALERT_SET + r"""
+x AS (SELECT 1)
+SELECT plate, passed_at, prev_device_id, device_id, distance_km FROM scored2
+WHERE passed_at = prev_passed_at AND distance_km > 3.0
+"""
+
+ALERT_THRESHOLD_SWEEP_SQL = _ALERT_SET + r"""
+grid AS (
+  SELECT CAST(s AS DOUBLE) AS speed_threshold, CAST(d AS DOUBLE) AS distance_threshold
+  FROM (VALUES (20), (25), (30), (35), (40)) v(s), (VALUES (1), (2), (3), (5)) w(d)
+)
+SELECT g.speed_threshold, g.distance_threshold,
+       count(l.plate) AS alerts, count(DISTINCT l.plate) AS plates
+FROM grid g LEFT JOIN scored2 l ON l.speed_mps > g.speed_threshold AND l.distance_km > g.distance_threshold
+GROUP BY 1, 2
+"""
+
+HIDDEN_JUMPS_SQL = "WITH " + _CTES + r""",
+seq AS (
+  SELECT plate, passed_at, device_id, 1 AS src FROM sightings
+  UNION ALL SELECT plate, passed_at, device_id, 0 AS src FROM good_state
+),
+w AS (
+  SELECT plate, passed_at AS c_passed_at, device_id AS c_device_id, src,
+         lag(device_id, 1) OVER o AS z_device_id,
+         lag(passed_at, 2) OVER o AS a_passed_at, lag(device_id, 2) OVER o AS a_device_id
+  FROM seq WINDOW o AS (PARTITION BY plate ORDER BY src, passed_at, device_id)
+),
+t AS (
+  SELECT w.*, (abs(a.x - c.x) + abs(a.y - c.y)) * pi() * 6371 / 180 AS distance_km,
+         CASE WHEN epoch(c_passed_at) = epoch(a_passed_at) THEN 10000000
+              ELSE abs(epoch(c_passed_at) - epoch(a_passed_at)) + 20 END AS gap_s
+  FROM w
+  JOIN loc a ON a.device_id = w.a_device_id
+  JOIN loc c ON c.device_id = w.c_device_id
+  WHERE w.a_passed_at IS NOT NULL AND w.z_device_id NOT IN (SELECT device_id FROM loc)
+)
+SELECT plate, a_passed_at, a_device_id, z_device_id, c_passed_at, c_device_id, distance_km,
+       distance_km * 1000 / gap_s AS speed_mps
+FROM t WHERE distance_km * 1000 / gap_s > 30 AND distance_km > 3.0
+"""
+
+PLATE_ACTIVITY_SQL = "WITH " + _CTES + r"""
+SELECT plate, count(*) AS sightings, count(DISTINCT CAST(passed_at AS DATE)) AS active_days,
+       count(DISTINCT device_id) AS devices, min(passed_at) AS first_passed_at, max(passed_at) AS last_passed_at
+FROM sightings GROUP BY 1
+"""
+
+PLATE_TRIPS_SQL = "WITH " + _CTES + r""",
+o AS (
+  SELECT plate, passed_at, device_id,
+         lag(passed_at) OVER w AS prev_at
+  FROM sightings WINDOW w AS (PARTITION BY plate ORDER BY passed_at, device_id)
+),
+s AS (
+  SELECT *, CASE WHEN prev_at IS NULL OR epoch(passed_at) - epoch(prev_at) > 1800 THEN 1 ELSE 0 END AS st FROM o
+),
+n AS (
+  SELECT *, sum(st) OVER (PARTITION BY plate ORDER BY passed_at, device_id
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip_no FROM s
+)
+SELECT plate, CAST(trip_no AS INTEGER) AS trip_no,
+       min({'t': passed_at, 'd': device_id}).t AS start_at,
+       min({'t': passed_at, 'd': device_id}).d AS start_device_id,
+       max({'t': passed_at, 'd': device_id}).t AS end_at,
+       max({'t': passed_at, 'd': device_id}).d AS end_device_id,
+       count(*) AS sightings
+FROM n GROUP BY 1, 2
+"""
+
+DEVICE_PAIR_TRANSIT_SQL = _ALERT_SET + r"""
+t AS (
+  SELECT *, CAST(epoch(passed_at) - epoch(prev_passed_at) AS BIGINT) AS travel_s FROM scored2
+  WHERE NOT from_state AND prev_device_id <> device_id
+    AND prev_device_id IN (SELECT device_id FROM loc) AND device_id IN (SELECT device_id FROM loc)
+)
+SELECT prev_device_id, device_id, count(*) AS legs, avg(travel_s) AS mean_travel_s,
+       min(travel_s) AS min_travel_s, any_value(distance_km) AS distance_km
+FROM t WHERE travel_s BETWEEN 1 AND 1800 GROUP BY 1, 2
+"""
+
+PASSAGE_QUALITY_SQL = "WITH " + _CTES + r""",
+r AS (
+  SELECT p.*, row_number() OVER (PARTITION BY passage_id ORDER BY ingested_at) AS copy_no FROM passages p
+)
+SELECT device_id, CAST(ingested_at AS DATE) AS day, count(*) AS stored_rows,
+       count(*) FILTER (WHERE NOT coalesce(length(substr(passed_at, 1, 19)) = 19
+            AND try_strptime(substr(passed_at, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)) AS bad_time_rows,
+       count(*) FILTER (WHERE plate = '00000000') AS placeholder_rows,
+       count(*) FILTER (WHERE plate = 'null') AS null_text_rows,
+       count(*) FILTER (WHERE plate IS NULL) AS missing_plate_rows,
+       count(*) FILTER (WHERE speed_raw = '0') AS zero_speed_rows,
+       count(*) FILTER (WHERE try_cast(trim(speed_raw) AS DOUBLE) IS NULL) AS unreadable_speed_rows,
+       count(*) FILTER (WHERE copy_no > 1) AS repeat_rows
+FROM r GROUP BY 1, 2
+"""
+
+DUPLICATE_PASSAGES_SQL = r"""
+SELECT passage_id, count(*) AS copies,
+       count(DISTINCT (plate, passed_at, direction, device_id, lane, speed_raw, ingested_at)) AS versions,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM passages GROUP BY 1 HAVING count(*) > 1
+"""
+
+LATE_PASSAGES_SQL = "WITH " + _CTES + r"""
+SELECT device_id, count(*) AS rows,
+       count(*) FILTER (WHERE ingested_at::TIMESTAMP >= time_bucket(INTERVAL 1 minute, passed_at) + INTERVAL 1 minute) AS late_rows,
+       count(*) FILTER (WHERE ingested_at::TIMESTAMP < passed_at) AS early_rows,
+       max(CAST(epoch(ingested_at::TIMESTAMP) - epoch(passed_at) AS BIGINT)) AS max_delay_s
+FROM valid GROUP BY 1
+"""
+
+DEVICE_COVERAGE_SQL = "WITH " + _CTES + r"""
+, dim AS (
+  SELECT coalesce(l.device_id, n.device_id) AS device_id, l.x IS NOT NULL AS has_location,
+         n.device_name IS NOT NULL AS has_name
+  FROM loc l FULL OUTER JOIN names n ON l.device_id = n.device_id
+),
+per AS (
+  SELECT device_id, count(*) AS stored_rows,
+         count(*) FILTER (WHERE plate IS NOT NULL AND plate NOT IN ('00000000', 'null')) AS valid_rows
+  FROM passages GROUP BY 1
+)
+SELECT per.device_id, coalesce(dim.has_location, false) AS has_location, coalesce(dim.has_name, false) AS has_name,
+       stored_rows, valid_rows
+FROM per LEFT JOIN dim USING (device_id)
+WHERE NOT coalesce(dim.has_location, false) OR NOT coalesce(dim.has_name, false)
+"""
+
+DEVICE_CLOCK_FAULTS_SQL = "WITH " + _CTES + r"""
+SELECT device_id, count(*) AS fault_rows, min(ingested_at) AS first_fault_at, max(ingested_at) AS last_fault_at
+FROM valid WHERE abs(epoch(passed_at) - epoch(ingested_at::TIMESTAMP)) > 86400 GROUP BY 1
+"""
+
+DEVICE_OUTAGES_SQL = r"""
+WITH t AS (SELECT DISTINCT device_id, ingested_at FROM passages),
+g AS (SELECT device_id, lag(ingested_at) OVER (PARTITION BY device_id ORDER BY ingested_at) AS gap_start,
+             ingested_at AS gap_end FROM t)
+SELECT device_id, gap_start, gap_end, CAST(epoch(gap_end) - epoch(gap_start) AS BIGINT) AS gap_s
+FROM g WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 1800
+"""
+
+EXPORT_FLOW_KV_SQL = "WITH " + _CTES + _FLOW_CTE + r"""
+SELECT device_id || '-' || strftime(minute, '%Y-%m-%d-%H-%M') AS row_key,
+       coalesce(CAST(avg_speed AS VARCHAR), 'null') || '-' || CAST(vehicle_count AS VARCHAR) AS value
+FROM flow
+"""
+
+EXPORT_LAST_SEEN_KV_SQL = LAST_SEEN_SQL.replace(
+    "SELECT * FROM latest\nUNION ALL",
+    "SELECT plate AS row_key, plate || '|' || strftime(passed_at, '%Y-%m-%d %H:%M:%S') || '|' || device_id AS value FROM (SELECT * FROM latest\nUNION ALL",
+).rstrip() + ")\n"
+
+EXPORT_COMPANION_KV_SQL = "WITH " + _CTES + r"""
+SELECT DISTINCT device_id || '-' || coalesce(direction, 'null') || '-' || strftime(time_bucket(INTERVAL 1 minute, passed_at), '%Y-%m-%d %H:%M') AS row_key,
+       plate AS value
+FROM sightings
+"""
+
+SQL_FLOW_KEY_SQL = "WITH " + _CTES + r"""
+SELECT p.passage_id, p.device_id, p.passed_at AS passed_at_text,
+       p.device_id || '-' || substr(replace(replace(p.passed_at, ':', '-'), ' ', '-'), 1, 16) AS flow_key
+FROM passages p
+WHERE length(substr(p.passed_at, 1, 19)) = 19
+  AND try_strptime(substr(p.passed_at, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""
+
+SQL_TRAFFIC_FLOW_SQL = "WITH " + _CTES + r"""
+, keyed AS (
+  SELECT p.device_id || '-' || substr(replace(replace(p.passed_at, ':', '-'), ' ', '-'), 1, 16) AS flow_key,
+         try_cast(trim(p.speed_raw) AS DOUBLE) AS speed, p.plate
+  FROM passages p
+  WHERE length(substr(p.passed_at, 1, 19)) = 19
+    AND try_strptime(substr(p.passed_at, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    AND p.speed_raw IS DISTINCT FROM '0'
+)
+SELECT flow_key, avg(speed) AS avg_speed, count(plate) AS vehicle_count FROM keyed GROUP BY 1
+"""
+
+PLATE_VARIANTS_SQL = r"""
+WITH r AS (
+  SELECT plate, upper(regexp_replace(plate, '^\s+|\s+$', '', 'g')) AS plate_norm FROM passages WHERE plate IS NOT NULL
+)
+SELECT plate_norm, list_sort(list(DISTINCT plate)) AS variants, count(*) AS rows
+FROM r WHERE plate_norm NOT IN ('00000000', 'NULL')
+GROUP BY 1 HAVING count(DISTINCT plate) >= 2
+"""
+
+ANALYTIC_QUERIES = (
+    "flow_hourly",
+    "device_daily",
+    "flow_peak_minutes",
+    "flow_hour_of_day",
+    "companion_cell_sizes",
+    "companion_pairs",
+    "top_companions",
+    "clone_suspects",
+    "alert_device_pairs",
+    "top_alert_plates",
+    "alerts_hourly",
+    "same_second_conflicts",
+    "alert_threshold_sweep",
+    "hidden_jumps",
+    "plate_activity",
+    "plate_trips",
+    "device_pair_transit",
+    "passage_quality",
+    "duplicate_passages",
+    "late_passages",
+    "device_coverage",
+    "device_clock_faults",
+    "device_outages",
+    "export_flow_kv",
+    "export_last_seen_kv",
+    "export_companion_kv",
+    "sql_flow_key",
+    "sql_traffic_flow",
+    "plate_variants",
+)

@@ -24,6 +24,10 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
+    def stream_source(self, name: str = "passages") -> str:
+        """A glob naming the table whether it is stored as one file or as a folder of files."""
+        return self.path(name) + "*"
+
     def passages(self) -> DataFrame:
         return read_passages(self.spark, self.path("passages"))
 

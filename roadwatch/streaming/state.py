@@ -1,0 +1,86 @@
+"""Keyed state for the continuous jobs (small helpers run by the state store operator).
+
+The Python here only orders one key's rows of a micro-batch and compares them
+with the stored value; all scoring happens in Spark expressions afterwards.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+LEG_SCHEMA = T.StructType(
+    [
+        T.StructField("plate", T.StringType()),
+        T.StructField("prev_passed_at", T.TimestampType()),
+        T.StructField("prev_device_id", T.StringType()),
+        T.StructField("passed_at", T.TimestampType()),
+        T.StructField("device_id", T.StringType()),
+        T.StructField("from_state", T.BooleanType()),
+        T.StructField("interval_no", T.LongType()),
+    ]
+)
+
+_SIGHTING = T.StructType(
+    [
+        T.StructField("passed_at", T.TimestampType()),
+        T.StructField("device_id", T.StringType()),
+        T.StructField("from_state", T.BooleanType()),
+    ]
+)
+
+
+class SightingChain(StatefulProcessor):
+    """Per plate: pairs each new sighting with the one before it, the stored one first.
+
+    State is the plate's last sighting; it never expires. A batch's rows are
+    sorted by (interval_no, passed_at, device_id) before pairing.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", _SIGHTING)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        row = initialState.iloc[-1]
+        self.last.update((row["passed_at"], row["device_id"], True))
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch = batch.sort_values(["interval_no", "passed_at", "device_id"], kind="mergesort")
+        if self.last.exists():
+            prev_t, prev_d, prev_state = self.last.get()
+        else:
+            prev_t, prev_d, prev_state = None, None, False
+        out_prev_t, out_prev_d, out_state = [], [], []
+        for t, d in zip(batch["passed_at"], batch["device_id"]):
+            out_prev_t.append(prev_t)
+            out_prev_d.append(prev_d)
+            out_state.append(bool(prev_state))
+            prev_t, prev_d, prev_state = t, d, False
+        self.last.update((prev_t, prev_d, False))
+        legs = pd.DataFrame(
+            {
+                "plate": key[0],
+                "prev_passed_at": out_prev_t,
+                "prev_device_id": out_prev_d,
+                "passed_at": batch["passed_at"].tolist(),
+                "device_id": batch["device_id"].tolist(),
+                "from_state": out_state,
+                "interval_no": batch["interval_no"].tolist(),
+            }
+        )
+        yield legs[legs["prev_passed_at"].notna()]
+
+    def close(self) -> None:
+        pass
+
+
+# The processors are shipped by value, so the Python processes that run them
+# (on the driver at start-up and on executors) need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
