@@ -534,3 +534,18 @@ ANALYTIC_QUERIES = (
     "sql_traffic_flow",
     "plate_variants",
 )
+
+# Plate state replaced by every one-minute ingest batch: the sighting with the
+# greatest (ingest minute, passed_at, device_id) wins; else the prior state.
+STREAM_LAST_SEEN_SQL = "WITH " + _CTES + r"""
+, latest AS (
+  SELECT plate,
+         arg_max(passed_at, (floor(epoch_us(ingested_at) / 60000000), passed_at, device_id)) AS passed_at,
+         arg_max(device_id, (floor(epoch_us(ingested_at) / 60000000), passed_at, device_id)) AS device_id
+  FROM sightings GROUP BY plate
+)
+SELECT * FROM latest
+UNION ALL
+SELECT s.plate, s.passed_at, s.device_id FROM good_state s
+WHERE s.plate NOT IN (SELECT plate FROM latest)
+"""
