@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from roadwatch.settings import DEFAULT_DETECTION, EARTH_RADIUS_KM, Detection
 
-EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss XXX"
+# Exactly ``yyyy-MM-dd HH:mm:ss`` with a year from 0001 on.
+EVENT_TIME_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def col(c: str | Column) -> Column:
@@ -23,13 +24,13 @@ def parse_event_time(text: str | Column) -> Column:
     """Timestamp from the first 19 characters of ``yyyy-MM-dd HH:mm:ss`` text, read as UTC.
 
     Anything after the seconds (such as ``.0``) is ignored. NULL, short,
-    slash-separated or impossible values (``0000-00-00 00:00:00``) give NULL.
+    slash-separated or impossible values (``0000-00-00 00:00:00``, 30 February)
+    give NULL. The shape is checked first and the calendar check is left to
+    Spark's native text-to-timestamp cast, which is several times faster than a
+    pattern-based parser.
     """
     head = F.substring(col(text), 1, 19)
-    return F.when(
-        F.length(head) == 19,
-        F.try_to_timestamp(F.concat(head, F.lit(" +00:00")), F.lit(EVENT_TIME_PATTERN)),
-    )
+    return F.when(head.rlike(EVENT_TIME_SHAPE), F.concat(head, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_speed(text: str | Column) -> Column:

@@ -57,6 +57,8 @@ class Cameras:
 
     @classmethod
     def from_dimension(cls, dimension: DataFrame) -> Cameras:
+        """Cameras of a dimension table, which is cached: it is small and read by several joins."""
+        dimension = dimension.cache()
         return cls(located_devices(dimension), named_devices(dimension), is_small(dimension))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 _CTES = r"""
 clean AS (
   SELECT passage_id, plate,
-         CASE WHEN length(substr(passed_at, 1, 19)) = 19
+         CASE WHEN length(substr(passed_at, 1, 19)) = 19 AND substr(passed_at, 1, 4) <> '0000'
               THEN try_strptime(substr(passed_at, 1, 19), '%Y-%m-%d %H:%M:%S') END AS passed_at,
          direction, device_id, lane, speed_raw,
          try_cast(trim(speed_raw) AS DOUBLE) AS speed,
