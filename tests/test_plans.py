@@ -36,7 +36,8 @@ def test_detection_plan_is_native_and_pushed_down(spark):
     # Both camera lookups of both leg ends are broadcast joins; only the small
     # dimension itself is built with a shuffle join of its two files.
     assert text.count("BroadcastHashJoin LeftOuter") >= 4
-    assert text.count("SortMergeJoin") <= 1
+    for kind in ("Inner", "LeftOuter", "LeftSemi", "LeftAnti", "RightOuter"):
+        assert f"SortMergeJoin {kind}" not in text
 
 
 def test_interval_predicate_reaches_the_scan(spark):
