@@ -535,6 +535,7 @@ ANALYTIC_QUERIES = (
     "plate_variants",
 )
 
+
 # Plate state replaced by every one-minute ingest batch: the sighting with the
 # greatest (ingest minute, passed_at, device_id) wins; else the prior state.
 STREAM_LAST_SEEN_SQL = "WITH " + _CTES + r"""
@@ -549,3 +550,14 @@ UNION ALL
 SELECT s.plate, s.passed_at, s.device_id FROM good_state s
 WHERE s.plate NOT IN (SELECT plate FROM latest)
 """
+
+# Legs alerting in only one of the one-batch run and the one-minute replay.
+ALERT_CUT_DIFFERENCES_SQL = (
+    "WITH batch AS (" + CLONE_ALERTS_SQL + "), minute AS (" + CLONE_ALERTS_BY_MINUTE_SQL + r"""),
+b AS (SELECT DISTINCT plate, prev_passed_at, prev_device_id, passed_at, device_id FROM batch),
+m AS (SELECT DISTINCT plate, prev_passed_at, prev_device_id, passed_at, device_id FROM minute)
+SELECT *, 'batch_only' AS side FROM (SELECT * FROM b EXCEPT SELECT * FROM m)
+UNION ALL
+SELECT *, 'minute_only' AS side FROM (SELECT * FROM m EXCEPT SELECT * FROM b)
+"""
+)

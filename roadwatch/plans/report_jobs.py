@@ -137,6 +137,13 @@ def distinct_plates_approx(spark: SparkSession, root: str) -> DataFrame:
     return flow.distinct_plates_approx(Tables(spark, root).clean())
 
 
+def flow_forecast(spark: SparkSession, root: str, horizon_hours: int = 24) -> DataFrame:
+    """Each camera's hourly vehicle count forecast for the hours after the end of its flow history."""
+    from roadwatch.operators.forecast import forecast_hourly
+
+    return forecast_hourly(flow.flow_hourly(Tables(spark, root).clean()), horizon_hours=horizon_hours)
+
+
 # ---- companions ------------------------------------------------------------------
 
 
@@ -199,6 +206,28 @@ def heavy_plates_approx(spark: SparkSession, root: str) -> DataFrame:
     return plates.heavy_plates(_sightings(spark, root))
 
 
+def alert_cut_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Legs alerting in only one of the one-batch run and the one-minute replay, with the side.
+
+    Both alert sets are tagged and grouped once on the leg; a leg found on one
+    side only is reported with that side.
+    """
+    tables = Tables(spark, root)
+    cameras = tables.cameras()
+    key = ["plate", "prev_passed_at", "prev_device_id", "passed_at", "device_id"]
+    batch = det.clone_alerts(tables.clean(), cameras, tables.state(), F.lit(None).cast("timestamp"))
+    minute = det.clone_alerts_by_interval(tables.clean(), cameras, tables.state(), 60)
+    tagged = batch.select(*key, F.lit("batch_only").alias("side")).unionByName(
+        minute.select(*key, F.lit("minute_only").alias("side"))
+    )
+    return (
+        tagged.groupBy(*key)
+        .agg(F.min("side").alias("lo"), F.max("side").alias("hi"))
+        .where(F.col("lo") == F.col("hi"))
+        .select(*key, F.col("lo").alias("side"))
+    )
+
+
 def device_pair_transit(spark: SparkSession, root: str) -> DataFrame:
     """Observed travel times between distinct located cameras from consecutive sightings."""
     tables = Tables(spark, root)

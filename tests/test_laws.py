@@ -157,3 +157,15 @@ def test_repeat_rows_count_every_later_copy(spark, odd):
     marked = quality.mark_repeats(odd.passages())
     per_id = marked.groupBy("passage_id").agg(F.count("*").alias("n"), F.count_if("is_repeat").alias("r"))
     assert per_id.where(F.col("r") != F.col("n") - 1).count() == 0
+
+
+def test_forecast_beats_a_flat_mean_on_held_out_hours(spark):
+    from roadwatch.operators import flow as flow_ops
+    from roadwatch.operators.forecast import backtest, forecast_hourly
+
+    hourly = flow_ops.flow_hourly(Tables(spark, data_dir("sf0.01")).clean())
+    scores = backtest(hourly, holdout_hours=24)
+    assert scores["model_mae"] < scores["flat_mae"]
+    fc = forecast_hourly(hourly, horizon_hours=6)
+    assert fc.where(F.col("forecast_vehicle_count") < 0).count() == 0
+    assert fc.groupBy("device_id").count().where("count != 6").count() == 0
