@@ -561,3 +561,35 @@ UNION ALL
 SELECT *, 'minute_only' AS side FROM (SELECT * FROM m EXCEPT SELECT * FROM b)
 """
 )
+
+EXPORT_ALERTS_KV_SQL = (
+    "WITH a AS (" + CLONE_ALERTS_SQL + r""")
+SELECT strftime(detected_at, '%Y-%m-%d %H:%M:%S') || '-' || plate AS row_key,
+       strftime(prev_passed_at, '%Y-%m-%d %H:%M:%S') || '|' || prev_device_id || '|' || coalesce(prev_device_name, '')
+       || '|' || strftime(passed_at, '%Y-%m-%d %H:%M:%S') || '|' || device_id || '|' || coalesce(device_name, '')
+       || '|' || CAST(speed_mps AS VARCHAR) AS value
+FROM a
+"""
+)
+
+# Flow partials of the first ingest hour of the log.
+TRAFFIC_FLOW_INTERVAL_SQL = "WITH " + _CTES + r"""
+, b AS (SELECT make_timestamp(CAST(floor(epoch_us(min(ingested_at)) / 3600000000) * 3600000000 AS BIGINT)) AS t0 FROM passages)
+SELECT device_id, time_bucket(INTERVAL 1 minute, passed_at) AS minute, avg(speed) AS avg_speed,
+       count(plate) AS vehicle_count, coalesce(sum(speed), 0.0) AS speed_sum, count(speed) AS speed_n
+FROM valid, b
+WHERE speed_raw IS DISTINCT FROM '0'
+  AND ingested_at::TIMESTAMP >= b.t0 AND ingested_at::TIMESTAMP < b.t0 + INTERVAL 1 hour
+GROUP BY 1, 2
+"""
+
+# One run over the first ingest day with only the prior state before it.
+RUN_INTERVAL_FIRST_DAY_SQL = CLONE_ALERTS_SQL.replace(
+    "SELECT plate, passed_at, device_id, 1 AS src FROM sightings",
+    "SELECT plate, passed_at, device_id, 1 AS src FROM sightings, "
+    "(SELECT make_timestamp(CAST(floor(epoch_us(min(ingested_at)) / 86400000000) * 86400000000 AS BIGINT)) AS d0 "
+    "FROM passages) b WHERE ingested_at::TIMESTAMP >= b.d0 AND ingested_at::TIMESTAMP < b.d0 + INTERVAL 1 day",
+).replace(
+    "(SELECT detected_at FROM run_time)",
+    "(SELECT make_timestamp(CAST((floor(epoch_us(min(ingested_at)) / 86400000000) + 1) * 86400000000 AS BIGINT)) FROM passages)",
+)
