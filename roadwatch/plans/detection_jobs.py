@@ -8,6 +8,8 @@ the stored rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from roadwatch.plans.tables import Tables, end_of_last_ingest_minute, store
 from roadwatch.session import new_work_dir
 from roadwatch.settings import DEFAULT_DETECTION, Detection
 
+log = logging.getLogger("roadwatch")
+
 
 def _detected_at(tables: Tables, detected_at):
     if detected_at is None:
@@ -43,15 +47,22 @@ def clone_alerts(
     """Suspected cloned plates over the whole log, seeded with the stored state; writes the alert table.
 
     ``detected_at`` defaults to the end of the last ingest minute of the log.
-    The number of rows dropped for an unreadable event time is available from
-    the returned DataFrame's ``dropped`` observation after it has run.
+    Rows dropped for an unreadable event time are counted while the job runs
+    and logged.
     """
     tables = Tables(spark, root)
     dropped = Observation("clone_alerts_input")
     alerts = det.clone_alerts(
         tables.clean(dropped), tables.cameras(), tables.state(), _detected_at(tables, detected_at), settings
     )
-    return store(alerts, out_dir or new_work_dir(spark, "alerts"))
+    stored = store(alerts, out_dir or new_work_dir(spark, "alerts"))
+    metrics = dropped.get
+    log.info(
+        "clone_alerts: %s of %s stored rows dropped for an unreadable event time",
+        metrics.get("dropped_rows"),
+        metrics.get("stored_rows"),
+    )
+    return stored
 
 
 def clone_alerts_no_state(spark: SparkSession, root: str, detected_at=None) -> DataFrame:

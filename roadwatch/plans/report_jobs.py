@@ -8,6 +8,8 @@ and return the stored rows.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from roadwatch.functions.sql import register_flow_key, register_passages_view, s
 from roadwatch.operators import companion as comp
 from roadwatch.operators import detection as det
 from roadwatch.operators import export, flow, plates, quality
-from roadwatch.operators.joins import is_small
+from roadwatch.operators.forecast import forecast_hourly
+from roadwatch.operators.joins import is_small, lookup
+from roadwatch.plans.detection_jobs import clone_alerts
 from roadwatch.plans.tables import Tables, store
-from roadwatch.session import new_work_dir
+from roadwatch.session import checkpoint_root, new_work_dir
 from roadwatch.sources.devices import located_devices
-from roadwatch.sources.passages import filter_ingest_interval, quarantine, with_event_time
+from roadwatch.sources.passages import filter_ingest_interval, normalise, quarantine, with_event_time
 
 
 # ---- sources -----------------------------------------------------------------
@@ -94,14 +98,10 @@ def traffic_flow_interval(spark: SparkSession, root: str, begin=None, end=None)
     if begin is None or end is None:
         begin, end = _first_ingest_hour(tables.passages())
     rows = filter_ingest_interval(tables.passages(), begin, end)
-    from roadwatch.sources.passages import normalise
-
     return flow.flow_partials(normalise(rows))
 
 
 def _first_ingest_hour(passages: DataFrame):
-    from datetime import timedelta
-
     first = passages.agg(F.min("ingested_at").alias("m")).first()["m"]
     begin = first.replace(minute=0, second=0, microsecond=0)
     return begin, begin + timedelta(hours=1)
@@ -139,8 +139,6 @@ def distinct_plates_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def flow_forecast(spark: SparkSession, root: str, horizon_hours: int = 24) -> DataFrame:
     """Each camera's hourly vehicle count forecast for the hours after the end of its flow history."""
-    from roadwatch.operators.forecast import forecast_hourly
-
     return forecast_hourly(flow.flow_hourly(Tables(spark, root).clean()), horizon_hours=horizon_hours)
 
 
@@ -165,8 +163,6 @@ def companion_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def companion_groups(spark: SparkSession, root: str) -> DataFrame:
     """Convoys: connected groups of plates linked by repeated companionship."""
-    from roadwatch.session import checkpoint_root
-
     checkpoint_root(spark)
     pairs = comp.companion_pairs(comp.companion_index(Tables(spark, root).clean()))
     return comp.connected_groups(pairs.select("plate_a", "plate_b"))
@@ -235,8 +231,6 @@ def device_pair_transit(spark: SparkSession, root: str) -> DataFrame:
     legs = det.score_legs(det.plate_legs(det.sightings(tables.clean()), tables.state()), cameras)
     travel = F.unix_seconds("passed_at") - F.unix_seconds("prev_passed_at")
     located = cameras.locations.select("device_id", F.lit(True).alias("ok"))
-    from roadwatch.operators.joins import lookup
-
     marked = lookup(legs, located, "prev_device_id", "device_id", "a_", cameras.replicate)
     marked = lookup(marked, located, "device_id", "device_id", "b_", cameras.replicate)
     kept = marked.where(
@@ -312,8 +306,6 @@ def export_last_seen_kv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_alerts_kv(spark: SparkSession, root: str) -> DataFrame:
-    from roadwatch.plans.detection_jobs import clone_alerts
-
     return export.alerts_kv(clone_alerts(spark, root))
 
 
