@@ -121,3 +121,22 @@ def test_interval_flow_partials_add_up_to_whole_log_flow(spark, scratch_dir):
     whole = flow.traffic_flow(Tables(spark, root).clean())
     cols = ["device_id", "minute", "avg_speed", "vehicle_count"]
     assert multiset(merged.select(*cols).collect()) == multiset(whole.select(*cols).collect())
+
+
+def test_state_snapshot_changes_no_later_run(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    first, _ = _first_minutes(spark, root, 1)
+    cut = first + dt.timedelta(minutes=8)
+    plain, compacted = f"{scratch_dir}/plain", f"{scratch_dir}/compacted"
+    for store in (plain, compacted):
+        job.replay(spark, root, store, first, cut)
+    job.compact_state(spark, root, compacted, cut)
+    for store in (plain, compacted):
+        job.replay(spark, root, store, first, cut + dt.timedelta(minutes=6))
+    a = job.IntervalStore(spark, plain)
+    b = job.IntervalStore(spark, compacted)
+    assert b.latest_snapshot() is not None
+    assert multiset(job.read_alerts(a).collect()) == multiset(job.read_alerts(b).collect())
+    later = int(cut.replace(tzinfo=dt.timezone.utc).timestamp()) + 600
+    ts = Tables(spark, root).state()
+    assert multiset(job.stored_state(a, ts, later).collect()) == multiset(job.stored_state(b, ts, later).collect())
