@@ -51,31 +51,28 @@ class SightingChain(StatefulProcessor):
         self.last.update((row["passed_at"], row["device_id"], True))
 
     def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["interval_no", "passed_at", "device_id"], kind="mergesort")
-        if self.last.exists():
-            prev_t, prev_d, prev_state = self.last.get()
-        else:
-            prev_t, prev_d, prev_state = None, None, False
-        out_prev_t, out_prev_d, out_state = [], [], []
-        for t, d in zip(batch["passed_at"], batch["device_id"]):
-            out_prev_t.append(prev_t)
-            out_prev_d.append(prev_d)
-            out_state.append(bool(prev_state))
+        seq = []
+        for chunk in rows:
+            seq.extend(
+                zip(chunk["interval_no"].tolist(), chunk["passed_at"].tolist(), chunk["device_id"].tolist())
+            )
+        seq.sort()
+        stored = self.last.get()
+        prev_t, prev_d, prev_state = stored if stored is not None else (None, None, False)
+        out = {k: [] for k in ("prev_passed_at", "prev_device_id", "passed_at", "device_id", "from_state", "interval_no")}
+        for ivl, t, d in seq:
+            if prev_t is not None:
+                out["prev_passed_at"].append(prev_t)
+                out["prev_device_id"].append(prev_d)
+                out["passed_at"].append(t)
+                out["device_id"].append(d)
+                out["from_state"].append(bool(prev_state))
+                out["interval_no"].append(ivl)
             prev_t, prev_d, prev_state = t, d, False
         self.last.update((prev_t, prev_d, False))
-        legs = pd.DataFrame(
-            {
-                "plate": key[0],
-                "prev_passed_at": out_prev_t,
-                "prev_device_id": out_prev_d,
-                "passed_at": batch["passed_at"].tolist(),
-                "device_id": batch["device_id"].tolist(),
-                "from_state": out_state,
-                "interval_no": batch["interval_no"].tolist(),
-            }
-        )
-        yield legs[legs["prev_passed_at"].notna()]
+        if out["passed_at"]:
+            out["plate"] = [key[0]] * len(out["passed_at"])
+            yield pd.DataFrame(out, columns=[f.name for f in LEG_SCHEMA.fields])
 
     def close(self) -> None:
         pass
