@@ -593,3 +593,79 @@ RUN_INTERVAL_FIRST_DAY_SQL = CLONE_ALERTS_SQL.replace(
     "(SELECT detected_at FROM run_time)",
     "(SELECT make_timestamp(CAST((floor(epoch_us(min(ingested_at)) / 86400000000) + 1) * 86400000000 AS BIGINT)) FROM passages)",
 )
+
+# ---- single steps ---------------------------------------------------------------------
+
+SCAN_DEVICE_LOCATIONS_SQL = "WITH " + _CTES + "SELECT device_id, x, y FROM loc"
+DEDUPE_DEVICES_SQL = SCAN_DEVICE_LOCATIONS_SQL
+SCAN_DEVICE_NAMES_SQL = "WITH " + _CTES + "SELECT device_id, device_name FROM names"
+FILTER_INGEST_INTERVAL_SQL = r"""
+WITH b AS (SELECT make_timestamp(CAST(floor(epoch_us(min(ingested_at)) / 3600000000) * 3600000000 AS BIGINT)) AS t0 FROM passages)
+SELECT p.* FROM passages p, b
+WHERE p.ingested_at::TIMESTAMP >= b.t0 AND p.ingested_at::TIMESTAMP < b.t0 + INTERVAL 1 hour
+"""
+NORMALIZE_PASSAGES_SQL = CLEAN_PASSAGES_SQL
+FILTER_MOVING_SQL = "WITH " + _CTES + r"""
+SELECT passage_id, plate, passed_at, direction, device_id, lane, speed_raw, speed, ingested_at
+FROM valid WHERE speed_raw IS DISTINCT FROM '0'
+"""
+FILTER_VALID_PLATES_SQL = "WITH " + _CTES + r"""
+SELECT passage_id, plate, passed_at, direction, device_id, lane, speed_raw, speed, ingested_at FROM sightings
+"""
+PROJECT_FLOW_INPUT_SQL = "WITH " + _CTES + r"""
+SELECT device_id, time_bucket(INTERVAL 1 minute, passed_at) AS minute, speed, plate
+FROM valid WHERE speed_raw IS DISTINCT FROM '0'
+"""
+PROJECT_SIGHTINGS_SQL = "WITH " + _CTES + "SELECT plate, passed_at, device_id FROM sightings"
+PLATE_LEGS_SQL = "WITH " + _CTES + "," + _SEQUENCE + r"""
+x AS (SELECT 1)
+SELECT plate, prev_passed_at, prev_device_id, passed_at, device_id, prev_src = 0 AS from_state
+FROM legs WHERE src = 1 AND prev_passed_at IS NOT NULL
+"""
+JOIN_PRIOR_STATE_SQL = PLATE_LEGS_SQL.rstrip() + " AND prev_src = 0\n"
+JOIN_LEG_DISTANCE_SQL = (
+    "WITH " + _CTES + "," + _SEQUENCE + _SCORE.format(extra="") + "x AS (SELECT 1)\n"
+    + "SELECT plate, prev_passed_at, prev_device_id, passed_at, device_id, distance_km FROM scored2\n"
+)
+LEG_DISTANCE_SQL = JOIN_LEG_DISTANCE_SQL
+LEG_GAP_SQL = (
+    "WITH " + _CTES + "," + _SEQUENCE + _SCORE.format(extra="") + "x AS (SELECT 1)\n"
+    + "SELECT plate, prev_passed_at, passed_at, gap_s FROM scored2\n"
+)
+LEG_SPEED_SQL = (
+    "WITH " + _CTES + "," + _SEQUENCE + _SCORE.format(extra="") + "x AS (SELECT 1)\n"
+    + "SELECT plate, prev_passed_at, prev_device_id, passed_at, device_id, speed_mps FROM scored2\n"
+)
+FILTER_IMPOSSIBLE_LEGS_SQL = SCORED_LEGS_SQL.rstrip() + "\nWHERE speed_mps > 30 AND distance_km > 3.0\n"
+JOIN_DEVICE_NAMES_SQL = (
+    "WITH " + _CTES + "," + _SEQUENCE + _SCORE.format(extra="") + "x AS (SELECT 1)\n"
+    + _ALERTS.format(detected="NULL").replace(", NULL AS detected_at", "")
+)
+FLOW_KEY_SQL = "WITH " + _CTES + r"""
+SELECT p.passage_id, p.device_id,
+       p.device_id || '-' || substr(replace(replace(p.passed_at, ':', '-'), ' ', '-'), 1, 16) AS flow_key
+FROM passages p
+WHERE length(substr(p.passed_at, 1, 19)) = 19 AND substr(p.passed_at, 1, 4) <> '0000'
+  AND try_strptime(substr(p.passed_at, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""
+
+STEP_QUERIES = (
+    "scan_device_locations",
+    "scan_device_names",
+    "dedupe_devices",
+    "filter_ingest_interval",
+    "normalize_passages",
+    "filter_moving",
+    "filter_valid_plates",
+    "project_flow_input",
+    "project_sightings",
+    "plate_legs",
+    "join_prior_state",
+    "join_leg_distance",
+    "leg_distance",
+    "leg_gap",
+    "leg_speed",
+    "filter_impossible_legs",
+    "join_device_names",
+    "flow_key",
+)
