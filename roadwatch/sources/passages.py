@@ -36,12 +36,19 @@ def filter_ingest_interval(passages: DataFrame, begin, end) -> DataFrame:
 
     The bounds are typed values, so the predicate reaches the Parquet scan (or
     the database) as a pushed filter. ``begin >= end`` is rejected.
+
+    When the log is stored partitioned by an ``ingest_date`` column (UTC date
+    of ``ingested_at``), the matching date range is added so only the
+    interval's partitions are listed and read.
     """
     if begin >= end:
         raise ValueError(f"empty or inverted interval: begin={begin!r} end={end!r}")
-    return passages.where(
-        (F.col("ingested_at") >= F.lit(begin)) & (F.col("ingested_at") < F.lit(end))
-    )
+    rows = passages.where((F.col("ingested_at") >= F.lit(begin)) & (F.col("ingested_at") < F.lit(end)))
+    if "ingest_date" in passages.columns:
+        first_day = F.to_date(F.lit(begin.strftime("%Y-%m-%d")))
+        last_day = F.to_date(F.lit(end.strftime("%Y-%m-%d")))
+        rows = rows.where((F.col("ingest_date") >= first_day) & (F.col("ingest_date") <= last_day))
+    return rows
 
 
 def with_event_time(passages: DataFrame) -> DataFrame:

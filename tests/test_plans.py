@@ -56,3 +56,18 @@ def test_flow_reads_only_the_columns_it_needs(spark):
 def test_top_k_is_limited_before_the_shuffle(spark):
     text = formatted(report_jobs.flow_peak_minutes(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_interval_prunes_ingest_date_partitions(spark, scratch_dir):
+    from roadwatch.functions.columns import utc_date
+
+    t = Tables(spark, data_dir("sf0.001"))
+    t.passages().withColumn("ingest_date", utc_date("ingested_at")).write.partitionBy("ingest_date").parquet(
+        f"{scratch_dir}/passages"
+    )
+    stored = spark.read.parquet(f"{scratch_dir}/passages")
+    rows = filter_ingest_interval(stored, dt.datetime(2024, 5, 7, 1), dt.datetime(2024, 5, 7, 2))
+    text = formatted(rows)
+    assert "PartitionFilters: [isnotnull(ingest_date" in text
+    expected = filter_ingest_interval(t.passages(), dt.datetime(2024, 5, 7, 1), dt.datetime(2024, 5, 7, 2))
+    assert rows.count() == expected.count() > 0
