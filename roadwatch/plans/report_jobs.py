@@ -8,9 +8,10 @@ and return the stored rows.
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import grid_distance_km, is_valid_plate
@@ -26,13 +27,23 @@ from roadwatch.session import checkpoint_root, new_work_dir
 from roadwatch.sources.devices import located_devices
 from roadwatch.sources.passages import filter_ingest_interval, normalise, quarantine, with_event_time
 
+log = logging.getLogger("roadwatch")
+
 
 # ---- sources -----------------------------------------------------------------
 
 
-def clean_passages(spark: SparkSession, root: str) -> DataFrame:
-    """The passage log normalised to typed columns; rows with an unreadable event time dropped."""
-    return Tables(spark, root).clean()
+def clean_passages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The passage log normalised to typed columns, stored; rows with an unreadable event time dropped.
+
+    The dropped rows are counted while the table is written (no extra pass)
+    and logged.
+    """
+    counts = Observation("clean_passages")
+    stored = store(Tables(spark, root).clean(counts), out_dir or new_work_dir(spark, "clean"))
+    m = counts.get
+    log.info("clean_passages: %s of %s stored rows dropped", m.get("dropped_rows"), m.get("stored_rows"))
+    return stored
 
 
 def quarantine_passages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +58,11 @@ def device_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_last_seen(spark: SparkSession, root: str) -> DataFrame:
-    """The stored last sighting per plate, decoded into typed rows."""
+    """The stored last sighting per plate, decoded into typed rows; undecodable values counted and logged."""
+    skipped = Observation("scan_last_seen")
+    state = Tables(spark, root).state(skipped)
+    state.write.format("noop").mode("overwrite").save()
+    log.info("scan_last_seen: %s values skipped", skipped.get.get("skipped_rows"))
     return Tables(spark, root).state()
 
 

@@ -166,3 +166,31 @@ def test_later_device_line_wins_and_bad_line_fails(spark):
     short = spark.createDataFrame([(1, "A\t1.0")], DEVICE_FILE_SCHEMA)
     with pytest.raises(Exception, match="malformed location line"):
         device_dimension(short, names).collect()
+
+
+def test_dropped_and_skipped_rows_are_counted(spark):
+    from pyspark.sql import Observation
+
+    from roadwatch.settings import STATE_DUMP_SCHEMA
+    from roadwatch.sources.state import decode_state
+
+    raw = spark.createDataFrame(
+        [
+            (1, "P", "2024-01-01 08:00:00", "0", "A", "1", "1", dt.datetime(2024, 1, 1, 8)),
+            (2, "P", "--", "0", "A", "1", "1", dt.datetime(2024, 1, 1, 8)),
+            (3, "P", None, "0", "A", "1", "1", dt.datetime(2024, 1, 1, 8)),
+        ],
+        PASSAGES_SCHEMA,
+    )
+    seen = Observation("clean")
+    assert normalise(raw, seen).count() == 1
+    assert seen.get == {"dropped_rows": 2, "stored_rows": 3}
+    # Made-up state values: a good one, one without device, one with a bad time.
+    dump = spark.createDataFrame(
+        [("P1", "P1|2024-01-01 08:00:00.0|A"), ("P2", "P2|2024-01-01 08:00:00"), ("P3", "P3|yesterday|A")],
+        STATE_DUMP_SCHEMA,
+    )
+    skipped = Observation("state")
+    rows = decode_state(dump, skipped).collect()
+    assert [(r.plate, r.device_id) for r in rows] == [("P1", "A")]
+    assert skipped.get == {"skipped_rows": 2}
