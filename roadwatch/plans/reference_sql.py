@@ -533,6 +533,7 @@ ANALYTIC_QUERIES = (
     "sql_flow_key",
     "sql_traffic_flow",
     "plate_variants",
+    "companion_groups",
 )
 
 
@@ -669,3 +670,14 @@ STEP_QUERIES = (
     "join_device_names",
     "flow_key",
 )
+
+# Convoys: every plate reachable through companion pairs, as a recursive closure.
+COMPANION_GROUPS_SQL = "WITH RECURSIVE " + _CTES + _INDEX_CTE + r""",
+edges AS (SELECT plate_a AS a, plate_b AS b FROM pairs UNION SELECT plate_b, plate_a FROM pairs),
+reach(p, q) AS (
+  SELECT a, b FROM edges
+  UNION
+  SELECT r.p, e.b FROM reach r JOIN edges e ON r.q = e.a
+)
+SELECT p AS plate, min(q) AS group_id, count(DISTINCT q) AS group_size FROM reach GROUP BY p
+"""
