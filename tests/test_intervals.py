@@ -112,15 +112,19 @@ def test_rerun_replaces_only_its_interval(spark, scratch_dir):
     assert before == after
 
 
-def test_interval_flow_partials_add_up_to_whole_log_flow(spark, scratch_dir):
-    from roadwatch.operators import flow
+@pytest.mark.parametrize("seconds", [600, 3600, 86_400])
+def test_any_cut_gives_the_whole_log_flow_and_index(spark, scratch_dir, seconds):
+    from roadwatch.operators import companion, flow
 
-    root = data_dir("sf0.001")
-    job.backfill(spark, root, scratch_dir, 3600, ("flow_partials",))
-    merged = job.read_flow(job.IntervalStore(spark, scratch_dir))
-    whole = flow.traffic_flow(Tables(spark, root).clean())
+    root = data_dir("odd")
+    job.backfill(spark, root, scratch_dir, seconds, ("flow_partials", "companion"))
+    store = job.IntervalStore(spark, scratch_dir)
+    clean = Tables(spark, root).clean()
     cols = ["device_id", "minute", "avg_speed", "vehicle_count"]
-    assert multiset(merged.select(*cols).collect()) == multiset(whole.select(*cols).collect())
+    assert multiset(job.read_flow(store).select(*cols).collect()) == multiset(
+        flow.traffic_flow(clean).select(*cols).collect()
+    )
+    assert multiset(job.read_companion(store).collect()) == multiset(companion.companion_index(clean).collect())
 
 
 def test_state_snapshot_changes_no_later_run(spark, scratch_dir):
