@@ -72,7 +72,13 @@ def clone_alerts_no_state(spark: SparkSession, root: str, detected_at=None) -> D
 
 
 def clone_alerts_by_minute(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts of replaying the log as consecutive one-minute ingest intervals with carried state."""
+    """Alerts of replaying the log as consecutive one-minute ingest intervals with carried state.
+
+    Computed in one pass (see ``clone_alerts_by_interval``). The operational
+    form, one stored run per interval in ingest order that resumes at the first
+    interval without a commit after a stop, is ``interval_job.replay``; both
+    give the same rows.
+    """
     tables = Tables(spark, root)
     return det.clone_alerts_by_interval(tables.clean(), tables.cameras(), tables.state(), 60)
 
