@@ -138,3 +138,59 @@ def distinct_plates_approx(clean_passages: DataFrame, rsd: float = 0.01) -> Data
     return clean_passages.groupBy("device_id", utc_date("passed_at").alias("day")).agg(
         F.approx_count_distinct(valid_plate, rsd).alias("approx_plates")
     )
+
+
+def dense_hourly_counts(hourly: DataFrame) -> DataFrame:
+    """Hourly vehicle counts with every hour of every day a camera was seen, missing hours as 0.
+
+    Days come from the camera's own hourly rows; the 24 hours of each are
+    generated per row (an explode, not a join with a calendar), and the
+    observed counts are joined back on (camera, hour).
+    """
+    days = hourly.select("device_id", utc_date("hour").alias("day")).distinct()
+    grid = days.select(
+        "device_id",
+        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"),
+        "day",
+    ).select(
+        "device_id",
+        F.timestamp_seconds(F.unix_date("day").cast("long") * 86400 + F.col("h") * 3600).alias("hour"),
+    )
+    return grid.join(hourly.select("device_id", "hour", "vehicle_count"), ["device_id", "hour"], "left").select(
+        "device_id", "hour", F.coalesce("vehicle_count", F.lit(0)).cast("long").alias("vehicle_count")
+    )
+
+
+def flow_anomalies(hourly: DataFrame, z: float = 3.0, min_days: int = 3) -> DataFrame:
+    """Camera-hours whose count is more than ``z`` standard deviations from the camera's other days.
+
+    Each camera-hour is compared with the same UTC hour of day on the other
+    days the camera was seen (counts zero-filled): ``expected`` is their mean
+    and the spread their population standard deviation, both derived from one
+    grouped sum, sum of squares and count per (camera, hour of day). Leaving
+    the hour itself out lets one unusual hour stand out even in a short
+    history. Hours with fewer than ``min_days`` other days or no spread are
+    not judged. A missing hour (count 0) where traffic is expected is reported
+    too, which is how a closed road or a dead camera shows.
+    """
+    dense = dense_hourly_counts(hourly).withColumn("hod", utc_hour_of_day("hour"))
+    profile = dense.groupBy("device_id", "hod").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("vehicle_count").cast("double").alias("s"),
+        F.sum(F.col("vehicle_count") * F.col("vehicle_count")).cast("double").alias("ss"),
+    )
+    x = F.col("vehicle_count").cast("double")
+    others = F.col("n") - 1
+    mean_o = (F.col("s") - x) / others
+    var_o = (F.col("ss") - x * x) / others - mean_o * mean_o
+    scored = (
+        dense.join(profile, ["device_id", "hod"])
+        .where(others >= min_days)
+        .withColumn("expected", mean_o)
+        .withColumn("sd", F.sqrt(F.greatest(var_o, F.lit(0.0))))
+        .where(F.col("sd") > 1e-9)
+        .withColumn("z_score", (x - F.col("expected")) / F.col("sd"))
+    )
+    return scored.where(F.abs("z_score") > F.lit(z)).select(
+        "device_id", "hour", "vehicle_count", "expected", "z_score"
+    )

@@ -534,6 +534,7 @@ ANALYTIC_QUERIES = (
     "sql_traffic_flow",
     "plate_variants",
     "companion_groups",
+    "flow_anomalies",
 )
 
 
@@ -681,3 +682,35 @@ reach(p, q) AS (
 )
 SELECT p AS plate, min(q) AS group_id, count(DISTINCT q) AS group_size FROM reach GROUP BY p
 """
+
+# Camera-hours more than 3 standard deviations from the zero-filled hour-of-day profile.
+FLOW_ANOMALIES_SQL = "WITH " + _CTES + f""",
+hourly AS (
+  SELECT device_id, time_bucket(INTERVAL 1 hour, passed_at) AS hour, count(plate) AS vehicle_count
+  FROM {_FLOW_ROWS} GROUP BY 1, 2
+),
+days AS (SELECT DISTINCT device_id, CAST(hour AS DATE) AS day FROM hourly),
+grid AS (
+  SELECT d.device_id, CAST(d.day AS TIMESTAMP) + to_hours(h.h) AS hour
+  FROM days d, (SELECT unnest(range(24)) AS h) h
+),
+dense AS (
+  SELECT g.device_id, g.hour, coalesce(x.vehicle_count, 0) AS vehicle_count, hour(g.hour) AS hod
+  FROM grid g LEFT JOIN hourly x ON x.device_id = g.device_id AND x.hour = g.hour
+),
+profile AS (
+  SELECT device_id, hod, count(*) AS n, sum(vehicle_count) AS s, sum(vehicle_count * vehicle_count) AS ss
+  FROM dense GROUP BY 1, 2
+),
+loo AS (
+  SELECT d.device_id, d.hour, d.vehicle_count, p.n - 1 AS others,
+         (p.s - d.vehicle_count) / (p.n - 1) AS expected,
+         sqrt(greatest((p.ss - d.vehicle_count * d.vehicle_count) / (p.n - 1)
+                       - ((p.s - d.vehicle_count) / (p.n - 1)) ^ 2, 0)) AS sd
+  FROM dense d JOIN profile p USING (device_id, hod)
+  WHERE p.n - 1 >= 3
+)
+SELECT device_id, hour, CAST(vehicle_count AS BIGINT) AS vehicle_count, expected,
+       (vehicle_count - expected) / sd AS z_score
+FROM loo WHERE sd > 1e-9 AND abs((vehicle_count - expected) / sd) > 3.0
+"""

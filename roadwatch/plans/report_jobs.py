@@ -142,6 +142,11 @@ def flow_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
     return flow.flow_hour_of_day(flow.flow_hourly(Tables(spark, root).clean()))
 
 
+def flow_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Camera-hours far from the camera's usual traffic for that hour of day."""
+    return flow.flow_anomalies(flow.flow_hourly(Tables(spark, root).clean()))
+
+
 def speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 85th percentile of measured speed per camera."""
     return flow.speed_quantiles(Tables(spark, root).clean())

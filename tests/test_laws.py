@@ -169,3 +169,22 @@ def test_forecast_beats_a_flat_mean_on_held_out_hours(spark):
     fc = forecast_hourly(hourly, horizon_hours=6)
     assert fc.where(F.col("forecast_vehicle_count") < 0).count() == 0
     assert fc.groupBy("device_id").count().where("count != 6").count() == 0
+
+
+def test_flow_anomalies_flag_a_dead_hour(spark):
+    import datetime as dt
+
+    from roadwatch.operators import flow as flow_ops
+
+    # Made-up hourly counts: steady traffic at 09:00 on six days, nothing on the seventh.
+    rows = []
+    for day in range(7):
+        base = dt.datetime(2024, 5, 6 + day)
+        for h in range(24):
+            n = 40 + (day % 3) if h == 9 else 5 + (h + day) % 2
+            if h == 9 and day == 6:
+                continue
+            rows.append(("CAM", base + dt.timedelta(hours=h), n))
+    hourly = spark.createDataFrame(rows, "device_id string, hour timestamp, vehicle_count bigint")
+    got = flow_ops.flow_anomalies(hourly).collect()
+    assert [(r.hour, r.vehicle_count) for r in got if r.vehicle_count == 0] == [(dt.datetime(2024, 5, 12, 9), 0)]
