@@ -124,7 +124,7 @@ legs AS (
 ),
 """ + _SCORE.format(extra=", l.ivl") + "x AS (SELECT 1)\n"
     + _ALERTS.format(detected="make_timestamp((s.ivl + 1) * 60000000)")
-).replace("SELECT *, distance_km * 1000", "SELECT *, distance_km * 1000")
+)
 
 SCORED_LEGS_SQL = (
     "WITH " + _CTES + "," + _SEQUENCE + _SCORE.format(extra="") + "x AS (SELECT 1)\n"
