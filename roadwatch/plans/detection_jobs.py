@@ -182,18 +182,16 @@ def alert_threshold_sweep(
     return wide.select(F.inline(F.array(*rows)))
 
 
-def hidden_jumps(spark: SparkSession, root: str, settings: Detection = DEFAULT_DETECTION) -> DataFrame:
-    """Impossible jumps a -> c hidden by a camera z without location between them.
+def _sighting_triples(tables: Tables, settings: Detection) -> DataFrame:
+    """Every three consecutive sightings a, z, c of a plate (the stored sighting may be a).
 
     The legs are paired once more with their own predecessors, so each leg
-    z -> c also knows the sighting a before z (the stored sighting included).
+    z -> c also knows the sighting a before z. Legs are ordered like their
+    later sightings; among legs ending in the same sighting text, the one from
+    the stored sighting and then the earlier predecessor come first, which is
+    the order of the first pairing.
     """
-    tables = Tables(spark, root)
-    cameras = tables.cameras()
     legs = det.plate_legs(det.sightings(tables.clean(), settings), tables.state())
-    # Legs are ordered like their later sightings; among legs ending in the same
-    # sighting text, the one from the stored sighting and then the earlier
-    # predecessor come first, which is the order of the first pairing.
     legs = legs.withColumn("bucket", minute_number("passed_at")).withColumn(
         "prev_rank", F.when(F.col("from_state"), 0).otherwise(1)
     )
@@ -205,14 +203,22 @@ def hidden_jumps(spark: SparkSession, root: str, settings: Detection = DEFAULT_D
         carry=["prev_passed_at", "prev_device_id"],
         prefix="a_",
     ).where(F.col("a_prev_passed_at").isNotNull())
-    triples = two_back.select(
+    return two_back.select(
         "plate",
         F.col("a_prev_passed_at").alias("a_passed_at"),
         F.col("a_prev_device_id").alias("a_device_id"),
+        F.col("prev_passed_at").alias("z_passed_at"),
         F.col("prev_device_id").alias("z_device_id"),
         F.col("passed_at").alias("c_passed_at"),
         F.col("device_id").alias("c_device_id"),
     )
+
+
+def hidden_jumps(spark: SparkSession, root: str, settings: Detection = DEFAULT_DETECTION) -> DataFrame:
+    """Impossible jumps a -> c hidden by a camera z without location between them."""
+    tables = Tables(spark, root)
+    cameras = tables.cameras()
+    triples = _sighting_triples(tables, settings)
     loc = cameras.locations
     marks = loc.select("device_id", F.lit(True).alias("located"))
     hidden = lookup(triples, marks, "z_device_id", "device_id", "z_", cameras.replicate).where(
@@ -232,3 +238,39 @@ def hidden_jumps(spark: SparkSession, root: str, settings: Detection = DEFAULT_D
     )
 
 
+def alert_confirmations(spark: SparkSession, root: str, settings: Detection = DEFAULT_DETECTION) -> DataFrame:
+    """Alerts confirmed by an impossible jump straight back: a -> b and b -> c both alert, c near a.
+
+    Two cars sharing one plate make the plate alternate between two areas;
+    a jump away that is immediately followed by a jump back to within the
+    distance threshold of the start is a much stronger signal than one alert.
+    """
+    tables = Tables(spark, root)
+    cameras = tables.cameras()
+    t = _sighting_triples(tables, settings)
+    loc = cameras.locations
+    for end in ("a", "z", "c"):
+        t = lookup(t, loc, f"{end}_device_id", "device_id", f"{end}_", cameras.replicate)
+    first_km = F.coalesce(grid_distance_km("a_x", "a_y", "z_x", "z_y"), F.lit(0.0))
+    second_km = F.coalesce(grid_distance_km("z_x", "z_y", "c_x", "c_y"), F.lit(0.0))
+    back_km = grid_distance_km("a_x", "a_y", "c_x", "c_y")
+    first = implied_speed_mps(first_km, adjusted_gap_s("a_passed_at", "z_passed_at", settings))
+    second = implied_speed_mps(second_km, adjusted_gap_s("z_passed_at", "c_passed_at", settings))
+    confirmed = t.where(
+        is_impossible(first, first_km, settings)
+        & is_impossible(second, second_km, settings)
+        & (back_km <= F.lit(settings.distance_km))
+    )
+    return confirmed.select(
+        "plate",
+        "a_passed_at",
+        "a_device_id",
+        F.col("z_passed_at").alias("b_passed_at"),
+        F.col("z_device_id").alias("b_device_id"),
+        "c_passed_at",
+        "c_device_id",
+        first.alias("away_speed_mps"),
+        second.alias("back_speed_mps"),
+    )
+
+

@@ -535,6 +535,7 @@ ANALYTIC_QUERIES = (
     "plate_variants",
     "companion_groups",
     "flow_anomalies",
+    "alert_confirmations",
 )
 
 
@@ -714,3 +715,36 @@ SELECT device_id, hour, CAST(vehicle_count AS BIGINT) AS vehicle_count, expected
        (vehicle_count - expected) / sd AS z_score
 FROM loo WHERE sd > 1e-9 AND abs((vehicle_count - expected) / sd) > 3.0
 """
+
+# An alerting jump a -> b followed at once by an alerting jump b -> c back to within 3 km of a.
+ALERT_CONFIRMATIONS_SQL = "WITH " + _CTES + r""",
+seq AS (
+  SELECT plate, passed_at, device_id, 1 AS src FROM sightings
+  UNION ALL SELECT plate, passed_at, device_id, 0 AS src FROM good_state
+),
+w AS (
+  SELECT plate, passed_at AS c_passed_at, device_id AS c_device_id, src,
+         lag(passed_at, 1) OVER o AS b_passed_at, lag(device_id, 1) OVER o AS b_device_id,
+         lag(passed_at, 2) OVER o AS a_passed_at, lag(device_id, 2) OVER o AS a_device_id
+  FROM seq WINDOW o AS (PARTITION BY plate ORDER BY src, passed_at, device_id)
+),
+t AS (
+  SELECT w.*,
+         coalesce((abs(a.x - b.x) + abs(a.y - b.y)) * pi() * 6371 / 180, 0.0) AS km1,
+         coalesce((abs(b.x - c.x) + abs(b.y - c.y)) * pi() * 6371 / 180, 0.0) AS km2,
+         (abs(a.x - c.x) + abs(a.y - c.y)) * pi() * 6371 / 180 AS back_km,
+         CASE WHEN epoch(b_passed_at) = epoch(a_passed_at) THEN 10000000
+              ELSE abs(epoch(b_passed_at) - epoch(a_passed_at)) + 20 END AS gap1,
+         CASE WHEN epoch(c_passed_at) = epoch(b_passed_at) THEN 10000000
+              ELSE abs(epoch(c_passed_at) - epoch(b_passed_at)) + 20 END AS gap2
+  FROM w
+  LEFT JOIN loc a ON a.device_id = w.a_device_id
+  LEFT JOIN loc b ON b.device_id = w.b_device_id
+  LEFT JOIN loc c ON c.device_id = w.c_device_id
+  WHERE w.a_passed_at IS NOT NULL AND w.src = 1
+)
+SELECT plate, a_passed_at, a_device_id, b_passed_at, b_device_id, c_passed_at, c_device_id,
+       km1 * 1000 / gap1 AS away_speed_mps, km2 * 1000 / gap2 AS back_speed_mps
+FROM t
+WHERE km1 * 1000 / gap1 > 30 AND km1 > 3.0 AND km2 * 1000 / gap2 > 30 AND km2 > 3.0 AND back_km <= 3.0
+"""
