@@ -9,6 +9,8 @@ each join is encoded again until it agrees with both sides.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,13 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from roadwatch.llm.text import Texts, map_texts, texts_of, words_of
+from roadwatch.llm.text import Texts, Words, map_texts, texts_of, words_of
 
 # Words longer than this are encoded as trees with leaves of LEAF characters.
 LONG_WORD = 2048
 LEAF = 1024
-# Distinct words a worker remembers between slices of text.
-REMEMBERED = 400_000
+# Distinct words, and parts of words, that a worker remembers between slices of text.
+REMEMBERED = 600_000
+# Words of printable ASCII and composed Latin-1 letters, which need no normalising beyond
+# lower case, and where the tokenizer splits them.
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
 def join_tokens(tokenize, left: list, right: list, text: str) -> list:
@@ -67,6 +73,10 @@ def tokenize_run(tokenize, text: str, leaf: int = LEAF) -> list:
     return join_tokens(tokenize, tokenize_run(tokenize, text[:half], leaf), tokenize_run(tokenize, text[half:], leaf), text)
 
 
+def packed(encoding) -> bytes:
+    return array("I", encoding.ids).tobytes()
+
+
 class Vocabulary:
     """A tokenizer with a memory of encoded words."""
 
@@ -76,6 +86,12 @@ class Vocabulary:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.memory: dict[int, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.model = Tokenizer(self.tokenizer.model)
+        # The model spells bytes beyond ASCII as characters: those of Latin-1 that print, the others from U+0100 on.
+        printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        rest = [b for b in range(256) if b not in printing]
+        self.letters = {b: chr(b) for b in printing} | {b: chr(256 + k) for k, b in enumerate(rest)}
         size = max(self.tokenizer.get_vocab().values()) + 1
         names = [(self.tokenizer.id_to_token(i) or "").encode() for i in range(size)]
         # First the tokens as they open a text, then with the space that parts them from the one before.
@@ -94,13 +110,29 @@ class Vocabulary:
         return np.array([i for part, _ in parts for i, _ in tokenize_run(tokenize, part)], "<u4").tobytes()
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        short = [w for w in words if len(w) <= LONG_WORD]
-        coded = iter(self.tokenizer.encode_batch_fast(short, add_special_tokens=False))
-        return [np.array(next(coded).ids, "<u4").tobytes() if len(w) <= LONG_WORD else self.encode_long(w) for w in words]
-
-    def encode(self, column: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """Packed ids (little-endian unsigned 32-bit) and their number, per text."""
-        words = words_of(texts_of(column))
+        """The packed ids of each word. Plain words are put together from parts that are encoded once."""
+        out: list = [None] * len(words)
+        split, other = [], []
+        for k, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                out[k] = self.encode_long(word)
+            elif PLAIN.fullmatch(word) and not any(s in word for s in self.special):
+                split.append((k, PLAIN_PARTS.findall(word.lower())))
+            else:
+                other.append(k)
+        if len(self.parts) > REMEMBERED:
+            self.parts = {}
+        new = list({part for _, parts in split for part in parts if part not in self.parts})
+        spelled = [p if p.isascii() else "".join(self.letters[b] for b in p.encode()) for p in new]
+        self.parts.update(zip(new, map(packed, self.model.encode_batch_fast(spelled, add_special_tokens=False)), strict=True))
+        for k, parts in split:
+            out[k] = b"".join([self.parts[p] for p in parts])
+        for k, coded in zip(other, self.tokenizer.encode_batch_fast([words[k] for k in other], add_special_tokens=False), strict=True):
+            out[k] = packed(coded)
+        return out
+
+    def word_ids(self, words: Words) -> pa.Array:
+        """The packed ids of each word; each distinct word is encoded once."""
         codes, distinct, first = distinct_values(words.hashes)
         new = [i for i, h in enumerate(distinct) if h not in self.memory]
         if len(self.memory) + len(new) > REMEMBERED:
@@ -109,15 +141,19 @@ class Vocabulary:
         places = first[new]
         strings = [data[a:b].decode(errors="replace") for a, b in zip(words.starts[places].tolist(), words.ends[places].tolist(), strict=True)]
         self.memory.update(zip([distinct[i] for i in new], self.encode_words(strings), strict=True))
-        units = pa.array([self.memory[h] for h in distinct], pa.large_binary())
-        ids = regrouped(units.take(codes), words.bounds)
+        return pa.array([self.memory[h] for h in distinct], pa.large_binary()).take(codes)
+
+    def encode(self, column: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Packed ids (little-endian unsigned 32-bit) and their number, per text."""
+        words = words_of(texts_of(column))
+        ids = regrouped(self.word_ids(words), words.bounds)
         return ids, pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
 
     def decode(self, column: pa.Array) -> pa.Array:
         """The text of packed ids, as the tokenizer's own decoder gives it."""
-        packed = packed_ids(column)
-        ids = packed.data.view("<u4").astype(np.int64)
-        bounds = packed.offsets // 4
+        texts = packed_ids(column)
+        ids = texts.data.view("<u4").astype(np.int64)
+        bounds = texts.offsets // 4
         spaced = np.ones(len(ids), np.int64)
         spaced[bounds[:-1][bounds[:-1] < bounds[1:]]] = 0
         return regrouped(self.names.take(pa.array(ids + spaced * self.size)), bounds)

@@ -7,6 +7,7 @@ here loops over words in Python.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,6 +23,7 @@ from roadwatch.llm.store import share_package
 
 # Bytes of text handled at a time; working arrays take about 40 times as much.
 SLICE_BYTES = 1 << 21
+SLICE_ROWS = 4000
 
 U64 = np.uint64
 _STEP = U64(0x9E3779B97F4A7C15)
@@ -30,6 +32,22 @@ _POWER_INVERSE = pow(_POWER, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20240506).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def reuse_memory() -> None:
+    """Let the C library keep the memory of freed arrays for the next ones, where it can be told so.
+
+    Working arrays are made anew for every slice; fetching their pages from the
+    system each time takes longer than the work itself.
+    """
+    tell = getattr(ctypes.CDLL(None), "mallopt", None)
+    if tell:
+        trim_threshold, map_threshold = -1, -3  # as numbered by the GNU C library
+        tell(trim_threshold, 1 << 28)
+        tell(map_threshold, 1 << 25)
+
+
+reuse_memory()
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     h = h ^ (h >> U64(32))
@@ -137,12 +155,12 @@ def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges holding at most ``limit`` bytes of text, or one longer text."""
+    """Ranges of at most SLICE_ROWS rows and ``limit`` bytes of text, or of one longer text."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(column), 0), np.int64))
     at = 0
     while at < len(column):
         upto = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, "right"))
-        yield at, (at := max(upto, at + 1))
+        yield at, (at := max(min(upto, at + SLICE_ROWS), at + 1))
 
 
 def map_texts(
