@@ -94,8 +94,7 @@ def frequency_table(df: DataFrame, text: str, size: int, total: int) -> tuple[np
                 found += np.bincount((grams & U64(cells - 1)).astype(np.int64), minlength=cells).astype(np.uint32)
         parts = found.reshape(-1, CELL_SLICE)
         used = np.flatnonzero(parts.any(1))
-        kind = np.uint8 if found.max(initial=0) < 256 else np.uint32
-        packed = [parts[i].astype(kind).tobytes() for i in used]
+        packed = [parts[i].astype(np.uint8 if parts[i].max() < 256 else np.uint32).tobytes() for i in used]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(packed, pa.binary())], names=["part", "counts"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
