@@ -27,7 +27,7 @@ from roadwatch.llm.text import Texts, Words, map_texts, texts_of, words_of
 LONG_WORD = 2048
 LEAF = 1024
 # Distinct words, and parts of words, that a worker remembers between slices of text.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 # Words of printable ASCII and composed Latin-1 letters, which need no normalising beyond
 # lower case, and where the tokenizer splits them.
 PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
