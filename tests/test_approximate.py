@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from roadwatch.functions.columns import epoch_seconds, is_valid_plate
 from roadwatch.operators import detection, flow, plates, quality
 from roadwatch.plans.tables import Tables

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from oracle import multiset
 from roadwatch.operators import detection
 from roadwatch.plans import interval_job as job

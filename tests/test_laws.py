@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from oracle import multiset
 from roadwatch.functions.columns import minute_number
 from roadwatch.operators import companion, detection, plates, quality

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from roadwatch.operators import detection, flow
 from roadwatch.plans import report_jobs
 from roadwatch.plans.tables import Tables

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from oracle import compare
 from roadwatch.plans import detection_jobs as d
 from roadwatch.plans import interval_queries as iq
