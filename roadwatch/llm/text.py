@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from roadwatch.llm.store import share_package
 
 # Bytes of text handled at a time; working arrays take about 40 times as much.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4000
 
 U64 = np.uint64
@@ -41,7 +41,7 @@ def reuse_memory() -> None:
     tell = getattr(ctypes.CDLL(None), "mallopt", None)
     if tell:
         trim_threshold, map_threshold = -1, -3  # as numbered by the GNU C library
-        tell(trim_threshold, 1 << 28)
+        tell(trim_threshold, 1 << 27)
         tell(map_threshold, 1 << 25)
 
 
