@@ -20,6 +20,9 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+NUMBER_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_event_time(text: str | Column) -> Column:
     """Timestamp from the first 19 characters of ``yyyy-MM-dd HH:mm:ss`` text, read as UTC.
 
@@ -34,8 +37,12 @@ def parse_event_time(text: str | Column) -> Column:
 
 
 def parse_speed(text: str | Column) -> Column:
-    """Measured speed as a double; NULL when the trimmed text is not a number."""
-    return F.trim(col(text)).try_cast("double")
+    """Measured speed as a double; NULL when the trimmed text is not a number.
+
+    The cast alone would also take texts such as ``61d``, ``0x1p3`` and ``NaN``.
+    """
+    number = F.trim(col(text))
+    return F.when(number.rlike(NUMBER_SHAPE), number.try_cast("double"))
 
 
 def is_valid_plate(plate: str | Column, settings: Detection = DEFAULT_DETECTION) -> Column:

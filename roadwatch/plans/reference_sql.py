@@ -16,7 +16,8 @@ clean AS (
          CASE WHEN length(substr(passed_at, 1, 19)) = 19 AND substr(passed_at, 1, 4) <> '0000'
               THEN try_strptime(substr(passed_at, 1, 19), '%Y-%m-%d %H:%M:%S') END AS passed_at,
          direction, device_id, lane, speed_raw,
-         try_cast(trim(speed_raw) AS DOUBLE) AS speed,
+         CASE WHEN regexp_full_match(trim(speed_raw), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN try_cast(trim(speed_raw) AS DOUBLE) END AS speed,
          ingested_at
   FROM passages
 ),

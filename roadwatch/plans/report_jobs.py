@@ -69,17 +69,15 @@ def scan_last_seen(spark: SparkSession, root: str) -> DataFrame:
 def device_distance_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Street-grid distance for every ordered pair of located cameras, self-pairs included.
 
-    The camera network is a small dimension that does not grow with traffic;
-    its size is checked before it is replicated, and the product is the
-    requested output (cameras squared rows).
+    The product is the requested output. One side is broadcast if it is small;
+    the other is spread over all tasks first, since the table itself is tiny.
     """
     located = located_devices(Tables(spark, root).dimension())
-    if not is_small(located, 20_000):
-        raise ValueError("too many located cameras for a full distance matrix")
     b = located.select(
         F.col("device_id").alias("to_device_id"), F.col("x").alias("x2"), F.col("y").alias("y2")
     )
-    return located.crossJoin(F.broadcast(b)).select(
+    b = F.broadcast(b) if is_small(located) else b
+    return located.repartition(spark.sparkContext.defaultParallelism, "device_id").crossJoin(b).select(
         F.col("device_id").alias("from_device_id"),
         "to_device_id",
         grid_distance_km("x", "y", "x2", "y2").alias("distance_km"),
@@ -90,7 +88,9 @@ def run_counts(spark: SparkSession, root: str, begin=None, end=None) -> DataFram
     """Valid passages of the run (all stored rows, or one ingest interval) and device pairs."""
     tables = Tables(spark, root)
     passages = tables.passages()
-    if begin is not None and end is not None:
+    if (begin is None) != (end is None):
+        raise ValueError("give both bounds of the interval or neither")
+    if begin is not None:
         passages = filter_ingest_interval(passages, begin, end)
     valid = passages.agg(F.count_if(is_valid_plate("plate"))).first()[0]
     located = located_devices(tables.dimension()).agg(F.count_distinct("device_id")).first()[0]
@@ -158,8 +158,14 @@ def distinct_plates_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flow_forecast(spark: SparkSession, root: str, horizon_hours: int = 24) -> DataFrame:
-    """Each camera's hourly vehicle count forecast for the hours after the end of its flow history."""
-    return forecast_hourly(flow.flow_hourly(Tables(spark, root).clean()), horizon_hours=horizon_hours)
+    """Each camera's hourly vehicle count forecast for the hours after the end of the flow history.
+
+    Hours later than the last ingest come from camera clocks set ahead and don't count.
+    """
+    tables = Tables(spark, root)
+    ingested = tables.passages().agg(F.max("ingested_at").alias("last_ingest"))
+    hourly = flow.flow_hourly(tables.clean()).crossJoin(F.broadcast(ingested)).where("hour <= last_ingest")
+    return forecast_hourly(hourly.drop("last_ingest"), horizon_hours=horizon_hours)
 
 
 # ---- companions ------------------------------------------------------------------

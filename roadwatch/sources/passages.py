@@ -45,8 +45,8 @@ def filter_ingest_interval(passages: DataFrame, begin, end) -> DataFrame:
         raise ValueError(f"empty or inverted interval: begin={begin!r} end={end!r}")
     rows = passages.where((F.col("ingested_at") >= F.lit(begin)) & (F.col("ingested_at") < F.lit(end)))
     if "ingest_date" in passages.columns:
-        first_day = F.to_date(F.lit(begin.strftime("%Y-%m-%d")))
-        last_day = F.to_date(F.lit(end.strftime("%Y-%m-%d")))
+        # The instant decides, whatever zone the bounds are given in.
+        first_day, last_day = (F.date_from_unix_date(F.floor(F.unix_seconds(F.lit(t)) / 86_400).cast("int")) for t in (begin, end))
         rows = rows.where((F.col("ingest_date") >= first_day) & (F.col("ingest_date") <= last_day))
     return rows
 

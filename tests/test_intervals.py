@@ -42,7 +42,7 @@ def test_replay_matches_minute_replay_and_resumes(spark, scratch_dir):
     # A second call resumes after the last committed interval: none is run twice.
     job.replay(spark, root, scratch_dir, first, last)
     store = job.IntervalStore(spark, scratch_dir)
-    commits = store.commits().groupBy("interval_start").count()
+    commits = store.commits().groupBy("output", "interval_start").count()
     assert commits.where("count > 1").count() == 0
     tables = Tables(spark, root)
     expected = detection.clone_alerts_by_interval(tables.clean(), tables.cameras(), tables.state(), 60).where(
