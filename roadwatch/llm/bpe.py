@@ -23,6 +23,9 @@ from tokenizers import Tokenizer
 
 from roadwatch.llm.text import Texts, Words, map_texts, texts_of, words_of
 
+# Spark already runs a task on every core; the tokenizer's own threads would only get in their way.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 # Words longer than this are encoded as trees with leaves of LEAF characters.
 LONG_WORD = 2048
 LEAF = 1024
