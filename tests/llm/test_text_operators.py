@@ -124,3 +124,13 @@ def test_model_scores(documents, vocabulary_file):
         base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert r["base_score"] == pytest.approx(base) and base + len(words) * np.log10(0.5) < r["score"] < 0
+
+
+def test_model_scores_use_what_came_before(documents, vocabulary_file):
+    """Texts in one of two made-up languages: held-out ones are likelier under the model than word by word."""
+    rng = np.random.default_rng(11)
+    languages = [[f"{a}{b}" for a in first for b in ("an", "or", "il", "ut", "es", "om")] for first in (["b", "d", "g", "k", "l"], ["m", "p", "r", "s", "t"])]
+    texts = [" ".join(rng.choice(languages[k % 2], 120)) for k in range(300)]
+    rows = [r for r in model_scores.text_scores(documents(texts), "doc_id", "text", vocabulary_file).collect() if r["held_out"]]
+    assert len(rows) > 30
+    assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows) + 0.05 * sum(r["n_tokens"] for r in rows)
