@@ -28,14 +28,14 @@ def companion_index(clean_passages: DataFrame) -> DataFrame:
     """
     valid = clean_passages.where(is_valid_plate("plate"))
     return valid.groupBy("device_id", "direction", minute_of("passed_at").alias("minute")).agg(
-        F.array_sort(F.collect_set("plate")).alias("plates")
+        F.sort_array(F.collect_set("plate")).alias("plates")
     )
 
 
 def merge_cells(cells: DataFrame) -> DataFrame:
     """Union of the plates of stored cells with the same key, distinct and sorted."""
     return cells.groupBy(*CELL).agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("plates")))).alias("plates")
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("plates")))).alias("plates")
     )
 
 

@@ -43,7 +43,9 @@ def dedupe_devices(spark: SparkSession, root: str) -> DataFrame:
 def filter_ingest_interval(spark: SparkSession, root: str, begin=None, end=None) -> DataFrame:
     """Stored rows with begin <= ingested_at < end (default: the first ingest hour of the log)."""
     tables = Tables(spark, root)
-    if begin is None or end is None:
+    if (begin is None) != (end is None):
+        raise ValueError("give both bounds of the interval or neither")
+    if begin is None:
         begin, _ = ingest_span(tables.passages(), 3600)
         end = begin + timedelta(hours=1)
     return _interval_rows(tables.passages(), begin, end)

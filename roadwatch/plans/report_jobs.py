@@ -110,7 +110,9 @@ def traffic_flow(spark: SparkSession, root: str, out_dir: str | None = None) ->
 def traffic_flow_interval(spark: SparkSession, root: str, begin=None, end=None) -> DataFrame:
     """Flow partials of one ingest interval (default: the first ingest hour of the log)."""
     tables = Tables(spark, root)
-    if begin is None or end is None:
+    if (begin is None) != (end is None):
+        raise ValueError("give both bounds of the interval or neither")
+    if begin is None:
         begin, end = _first_ingest_hour(tables.passages())
     rows = filter_ingest_interval(tables.passages(), begin, end)
     return flow.flow_partials(normalise(rows))

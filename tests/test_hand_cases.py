@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators import companion, detection, export, flow
 from roadwatch.operators.detection import Cameras
+from roadwatch.plans import interval_queries, operator_jobs, report_jobs
 from roadwatch.settings import DEVICE_FILE_SCHEMA, PASSAGES_SCHEMA
 from roadwatch.sources.devices import device_dimension
 from roadwatch.sources.passages import normalise, quarantine
+from tables import data_dir
 
 # Camera A at the origin; distances from A: B 2.223899 km, C 5.559746 km, D 22.238985 km.
 LOCATIONS = [
@@ -194,3 +196,17 @@ def test_dropped_and_skipped_rows_are_counted(spark):
     rows = decode_state(dump, skipped).collect()
     assert [(r.plate, r.device_id) for r in rows] == [("P1", "A")]
     assert skipped.get == {"skipped_rows": 2}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        interval_queries.run_interval,
+        operator_jobs.filter_ingest_interval,
+        report_jobs.traffic_flow_interval,
+        report_jobs.run_counts,
+    ],
+)
+def test_an_interval_needs_both_bounds(spark, job):
+    with pytest.raises(ValueError):
+        job(spark, data_dir("sf0.001"), end=dt.datetime(2024, 5, 6, 1))
