@@ -134,3 +134,14 @@ def test_model_scores_use_what_came_before(documents, vocabulary_file):
     rows = [r for r in model_scores.text_scores(documents(texts), "doc_id", "text", vocabulary_file).collect() if r["held_out"]]
     assert len(rows) > 30
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows) + 0.05 * sum(r["n_tokens"] for r in rows)
+
+
+def test_model_scores_count_rare_words(documents, vocabulary_file, monkeypatch):
+    """How many word counts every task holds does not change a score."""
+    rng = random.Random(6)
+    table = documents([*ODD_TEXTS, *[" ".join(f"w{int(rng.paretovariate(0.6)) % 999}" for _ in range(60)) for _ in range(60)]])
+    scores = []
+    for shared in (0, 20, 1 << 17):
+        monkeypatch.setattr(model_scores, "SHARED_WORDS", shared)
+        scores.append({r["key"]: r["score"] for r in model_scores.text_scores(table, "doc_id", "text", vocabulary_file).collect()})
+    assert scores[0] == pytest.approx(scores[2]) and scores[1] == pytest.approx(scores[2])
