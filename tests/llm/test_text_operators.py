@@ -145,3 +145,22 @@ def test_model_scores_count_rare_words(documents, vocabulary_file, monkeypatch):
         monkeypatch.setattr(model_scores, "SHARED_WORDS", shared)
         scores.append({r["key"]: r["score"] for r in model_scores.text_scores(table, "doc_id", "text", vocabulary_file).collect()})
     assert scores[0] == pytest.approx(scores[2]) and scores[1] == pytest.approx(scores[2])
+
+
+def test_attention_weights_use_all_windows(documents, vocabulary_file, monkeypatch):
+    """Every window of every text is stepped through, however many there are."""
+    with open(vocabulary_file, encoding="utf-8") as file:
+        definition = file.read()
+    monkeypatch.setattr(model_scores, "SMALL_CORPUS", 0)
+    size = bpe.vocabulary(definition).size
+    classes = np.append(np.arange(size) % 63 + 1, [0, 64])
+    texts = ["the river " * 9000, *["a stone"] * 9000]
+    tokens = model_scores.gathered(documents(texts).select("text"), definition).select("tokens").where("tokens is not null")
+    seen = []
+    summed = model_scores.summed
+    monkeypatch.setattr(model_scores, "summed", lambda *a: seen.append(summed(*a)) or seen[-1])
+    model_scores.attention_weights(tokens, classes, np.ones(64))
+    assert seen[0][-1] == 9750 + 1 and len(seen) == 1 + model_scores.AVERAGES
+    # The last numbers are how often each token's vector moved: in every part, for tokens of every text.
+    ids = [bpe.vocabulary(definition).tokenizer.encode(w).ids[0] for w in ("river", "stone")]
+    assert all(found[-(size + 2) :][ids].min() > 0 for found in seen[1:])
