@@ -30,7 +30,7 @@ LEAST_WORDS = 20
 REPEAT_PERCENT = 30
 # A band reaches this many interquartile ranges beyond the quartiles of log perplexity,
 # and further for short texts, whose perplexity varies more.
-BAND_RANGES = 4.0
+BAND_RANGES = 0.5
 SHORT_TEXT_SLACK = 1.5
 
 

@@ -78,6 +78,16 @@ def test_quality_verdicts(documents):
     assert perplexity_rules.passing(table.limit(0), "text", "lang").count() == 0
 
 
+def test_quality_rejects_symbol_junk(documents):
+    """Prose with made-up symbol junk on some of its words fails; nearly all plain prose passes."""
+    rng = random.Random(8)
+    words = [a + b + c for a in ("ri", "sto", "wal", "un", "li") for b in ("ver", "ne", "ks", "der", "ght") for c in "aeiou"]
+    prose = [[rng.choice(words) for _ in range(400)] for _ in range(220)]
+    texts = [" ".join(w + "&&&" if k >= 200 and i % 7 == 0 else w for i, w in enumerate(text)) for k, text in enumerate(prose)]
+    kept = {r["doc_id"] for r in perplexity_rules.passing(documents(texts), "text", "lang").collect()}
+    assert len(kept & set(range(200))) >= 190 and not kept & set(range(200, 220))
+
+
 def test_license_places(documents):
     # License lines made up for the test.
     texts = [*ODD_TEXTS, "Licensed under CC BY-NC 4.0. All rights reserved.", "The GNU General Public License, version 3", "cc bypass general public licenses"]
