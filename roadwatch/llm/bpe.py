@@ -107,7 +107,9 @@ class Vocabulary:
         model = self.tokenizer.model
 
         def tokenize(part: str) -> list:
-            return [(t.id, t.offsets[1] - t.offsets[0]) for t in model.tokenize(part)]
+            # The model's own offsets count bytes. Only the last token bears the mark of a word's end.
+            tokens = [(t.id, len(t.value)) for t in model.tokenize(part)]
+            return [*tokens[:-1], (tokens[-1][0], len(part) - sum(n for _, n in tokens[:-1]))]
 
         parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(word))
         return np.array([i for part, _ in parts for i, _ in tokenize_run(tokenize, part)], "<u4").tobytes()

@@ -41,6 +41,17 @@ def test_tree_encoding_of_runs(vocabulary_file, leaf):
         assert bpe.tokenize_run(tokenize, text, leaf) == tokenize(text)
 
 
+@pytest.mark.parametrize("letters", ["éàüñôß", "的一是不了人我在有他这中大来上国", "aéthe的ingü是"])
+def test_long_runs_beyond_ascii(vocabulary_file, letters):
+    with open(vocabulary_file, encoding="utf-8") as file:
+        words = bpe.Vocabulary(file.read())
+    rng = random.Random(7)
+    for size in (2049, 5000, 9001):
+        text = "".join(rng.choice(letters) for _ in range(size))
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode_long(text), "<u4").tolist() == ids
+
+
 def test_text_statistics():
     texts = [*ODD_TEXTS, "a b c d e f g h a b c d e f g h tail # $", "x\n\nx\n \nx"]
     got = perplexity_rules.text_statistics(pa.array(texts))
