@@ -154,7 +154,7 @@ def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the gzipped WARC files in a folder."""
+    """All records of the gzipped WARC files in a folder. A payload that differs from its length or digest is an error."""
     share_package(spark)
     names = [c.split()[0] for c in ARCHIVE_SCHEMA.split(", ")]
 
@@ -163,10 +163,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             for content in batch.column(0):
                 rows = []
                 for f, block in warc_records(gzip.decompress(content.as_py())):
-                    payload = split_http(block)[1] if f["warc-type"] == "response" else None
+                    payload, size, digest = None, int(f["x-payload-length"]), f["warc-payload-digest"].removeprefix("sha256:")
+                    if f["warc-type"] == "response":
+                        payload = split_http(block)[1]
+                        if (len(payload), hashlib.sha256(payload).hexdigest()) != (size, digest):
+                            raise ValueError(f"damaged payload: {f['warc-record-id']}")
                     rows.append(
                         (f["warc-type"], f["warc-record-id"], f["warc-target-uri"], f.get("warc-refers-to"), f.get("x-record-key"), f.get("x-refers-to-key"))
-                        + (int(f["x-payload-length"]), f["warc-payload-digest"].removeprefix("sha256:"), payload)
+                        + (size, digest, payload)
                     )
                 if rows:
                     columns = zip(zip(*rows, strict=True), [pa.string()] * 6 + [pa.int64(), pa.string(), pa.binary()], strict=True)

@@ -1,5 +1,7 @@
 """Operators on whole tables against brute force, laws and round trips."""
 
+import gzip
+import os
 import random
 import re
 from collections import Counter
@@ -149,3 +151,13 @@ def test_archives_round_trip(spark, scratch_dir, version):
     assert rows[3]["refers_to_key"] == "1" and rows[3]["refers_to"] == rows[1]["record_id"] and rows[3]["payload_bytes"] == len(same)
     assert all(bytes(rows[k]["payload"]) == bodies[k] for k in range(6) if k != 3)
     assert rows[0]["target_uri"] == "http://x.org/a b 0"
+
+
+def test_damaged_payloads_are_found(spark, scratch_dir):
+    """An archive made up for the test, whose payload no longer has the digest in its header."""
+    block = b"HTTP/1.1 200 OK\r\n\r\ndamaged"
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-Target-URI: http://x.org/\r\nWARC-Payload-Digest: sha256:{'0' * 64}\r\nX-Payload-Length: 7\r\nContent-Length: {len(block)}\r\n\r\n"
+    with gzip.open(os.path.join(scratch_dir, "a.warc.gz"), "wb") as file:
+        file.write(head.encode() + block + b"\r\n\r\n")
+    with pytest.raises(Exception, match="damaged payload"):
+        warc.read_warc(spark, scratch_dir).collect()
