@@ -37,12 +37,13 @@ def parse_event_time(text: str | Column) -> Column:
 
 
 def parse_speed(text: str | Column) -> Column:
-    """Measured speed as a double; NULL when the trimmed text is not a number.
+    """Measured speed as a double; NULL when the text without surrounding white space is not a finite number.
 
     The cast alone would also take texts such as ``61d``, ``0x1p3`` and ``NaN``.
     """
-    number = F.trim(col(text))
-    return F.when(number.rlike(NUMBER_SHAPE), number.try_cast("double"))
+    number = F.regexp_replace(col(text), r"(?U)^\s+|\s+$", "")
+    value = number.try_cast("double")
+    return F.when(number.rlike(NUMBER_SHAPE) & (F.abs(value) < float("inf")), value)
 
 
 def is_valid_plate(plate: str | Column, settings: Detection = DEFAULT_DETECTION) -> Column:

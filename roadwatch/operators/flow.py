@@ -67,18 +67,16 @@ def flow_partials(clean_passages: DataFrame, extra_keys: list[str | Column] | No
     )
 
 
+def add_partials(partials: DataFrame) -> DataFrame:
+    """Stored partials added up to one row per device and minute, which can be added to again."""
+    added = partials.groupBy("device_id", "minute").agg(*[F.sum(c).alias(c) for c in ("vehicle_count", "speed_sum", "speed_n")])
+    mean = F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n"))
+    return added.select("device_id", "minute", mean.alias("avg_speed"), "vehicle_count", "speed_sum", "speed_n")
+
+
 def merge_partials(partials: DataFrame) -> DataFrame:
-    """Adds stored partials up to one row per device and minute."""
-    return partials.groupBy("device_id", "minute").agg(
-        F.sum("vehicle_count").alias("vehicle_count"),
-        F.sum("speed_sum").alias("speed_sum"),
-        F.sum("speed_n").alias("speed_n"),
-    ).select(
-        "device_id",
-        "minute",
-        F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n")).alias("avg_speed"),
-        F.col("vehicle_count").cast("long").alias("vehicle_count"),
-    )
+    """Camera-minute flow from stored partials."""
+    return add_partials(partials).select("device_id", "minute", "avg_speed", "vehicle_count")
 
 
 def flow_hourly(clean_passages: DataFrame) -> DataFrame:

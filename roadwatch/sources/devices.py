@@ -22,10 +22,10 @@ def read_device_text(spark: SparkSession, path: str) -> DataFrame:
     """A raw headerless TSV device file as (line_no, line) rows.
 
     ``line_no`` grows with the position in the file (split order, then row
-    order), which is all the later-line-wins rule needs. A trailing carriage
-    return is removed.
+    order), which is all the later-line-wins rule needs. Lines end with a line
+    feed; a carriage return before it is removed.
     """
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.monotonically_increasing_id().alias("line_no"),
         F.regexp_replace("value", "\r$", "").alias("line"),
     )

@@ -139,7 +139,7 @@ def test_state_snapshot_changes_no_later_run(spark, scratch_dir):
         job.replay(spark, root, store, first, cut + dt.timedelta(minutes=6))
     a = job.IntervalStore(spark, plain)
     b = job.IntervalStore(spark, compacted)
-    assert b.latest_snapshot() is not None
+    assert b.snapshot("last_seen") is not None
     assert multiset(job.read_alerts(a).collect()) == multiset(job.read_alerts(b).collect())
     later = int(cut.replace(tzinfo=dt.timezone.utc).timestamp()) + 600
     ts = Tables(spark, root).state()
