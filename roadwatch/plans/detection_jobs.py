@@ -22,6 +22,7 @@ from roadwatch.functions.columns import (
     minute_number,
 )
 from roadwatch.operators import detection as det
+from roadwatch.operators import tracks
 from roadwatch.operators.joins import lookup
 from roadwatch.operators.sequence import pair_with_previous
 from roadwatch.plans.tables import Tables, end_of_last_ingest_minute, store
@@ -94,6 +95,12 @@ def _batch_alerts(spark: SparkSession, root: str) -> DataFrame:
     return det.clone_alerts(tables.clean(), tables.cameras(), tables.state(), F.lit(None).cast("timestamp"))
 
 
+def clone_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The sightings of every plate that several cars use, each given to one of the cars."""
+    tables = Tables(spark, root)
+    return tracks.clone_tracks(det.sightings(tables.clean()), tables.cameras())
+
+
 def clone_suspects(spark: SparkSession, root: str) -> DataFrame:
     """One row per plate with an alert: how often and how fast it jumped, over how many cameras."""
     alerts = _batch_alerts(spark, root)

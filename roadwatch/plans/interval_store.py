@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.operators import companion, flow
+from roadwatch.operators.captures import FACT_COLUMNS
 from roadwatch.operators.detection import LONG_MIN
 from roadwatch.operators.joins import is_small
-from roadwatch.settings import ALERT_SCHEMA
+from roadwatch.settings import ALERT_SCHEMA, PASSAGES_SCHEMA
 
 OUTPUTS = ("flow_partials", "alerts", "last_seen", "companion")
 
@@ -66,6 +67,13 @@ SCHEMAS = {
     ),
 }
 
+# The table of captures shares the store's way of committing, but runs on its own.
+_FACT_TYPES = {"passage_id": T.LongType(), "passed_at": T.TimestampType(), "ingested_at": T.TimestampType()} | dict.fromkeys(("x", "y", "speed"), T.DoubleType())
+SCHEMAS["facts"] = T.StructType([T.StructField(c, _FACT_TYPES.get(c, T.StringType())) for c in FACT_COLUMNS])
+SCHEMAS["quarantine"] = T.StructType([*PASSAGES_SCHEMA.fields, T.StructField("reason", T.StringType())])
+for _name in ("facts", "quarantine"):
+    SCHEMAS[_name] = T.StructType([*SCHEMAS[_name].fields, *INTERVAL_FIELDS])
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("interval_start", T.LongType()),

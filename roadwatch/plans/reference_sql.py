@@ -386,6 +386,25 @@ SELECT plate, CAST(trip_no AS INTEGER) AS trip_no,
 FROM n GROUP BY 1, 2
 """
 
+ORIGIN_DESTINATION_HOURLY_SQL = "WITH trips AS (" + PLATE_TRIPS_SQL + r""")
+SELECT start_device_id, end_device_id, date_trunc('hour', start_at) AS hour,
+       count(*) AS trips, count(DISTINCT plate) AS plates, avg(epoch(end_at) - epoch(start_at)) AS mean_duration_s
+FROM trips WHERE end_at > start_at GROUP BY 1, 2, 3
+"""
+
+PASSAGE_FACTS_SQL = "WITH " + _CTES + r""",
+first AS (
+  SELECT *, row_number() OVER (PARTITION BY passage_id ORDER BY ingested_at, plate NULLS FIRST, passed_at,
+           direction NULLS FIRST, device_id, lane NULLS FIRST, speed_raw NULLS FIRST) AS copy,
+         upper(regexp_replace(plate, '^\s+|\s+$', '', 'g')) AS norm
+  FROM valid
+)
+SELECT passage_id, CASE WHEN norm NOT IN ('', '00000000', 'NULL') THEN norm END AS plate, passed_at, direction,
+       f.device_id, device_name, x, y, lane, speed, ingested_at
+FROM first f LEFT JOIN loc ON f.device_id = loc.device_id LEFT JOIN names ON f.device_id = names.device_id
+WHERE copy = 1
+"""
+
 DEVICE_PAIR_TRANSIT_SQL = _ALERT_SET + r"""
 t AS (
   SELECT *, CAST(epoch(passed_at) - epoch(prev_passed_at) AS BIGINT) AS travel_s FROM scored2
@@ -505,6 +524,7 @@ GROUP BY 1 HAVING count(DISTINCT plate) >= 2
 """
 
 ANALYTIC_QUERIES = (
+    "origin_destination_hourly",
     "flow_hourly",
     "device_daily",
     "flow_peak_minutes",

@@ -9,7 +9,7 @@ and return the stored rows.
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from roadwatch.functions.columns import grid_distance_km, is_valid_plate
 from roadwatch.functions.sql import register_flow_key, register_passages_view, sql_traffic_flow as _sql_flow
 from roadwatch.operators import companion as comp
 from roadwatch.operators import detection as det
-from roadwatch.operators import export, flow, plates, quality
+from roadwatch.operators import export, flow, placement, plates, quality
 from roadwatch.operators.forecast import forecast_hourly
 from roadwatch.operators.joins import is_small, lookup
 from roadwatch.plans.detection_jobs import clone_alerts
@@ -170,6 +170,38 @@ def flow_forecast(spark: SparkSession, root: str, horizon_hours: int = 24) -> Da
     return forecast_hourly(hourly.drop("last_ingest"), horizon_hours=horizon_hours)
 
 
+def flow_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly forecast of the last whole ingest day, as it would have been made when that day began.
+
+    The model and the naive guess (the same hour a day earlier) know only rows
+    stored before the day; the actual counts include late rows. One row per
+    camera with any flow by then and hour of the day.
+    """
+    tables = Tables(spark, root)
+    last = tables.passages().agg(F.max(F.unix_seconds("ingested_at"))).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "device_id string, hour timestamp, actual_count long, naive_count long, predicted_count double")
+    begin = datetime.fromtimestamp((last // 86_400 - 1) * 86_400, tz=timezone.utc)
+    known = flow.flow_hourly(tables.clean().where(F.col("ingested_at") < F.lit(begin))).select("device_id", "hour", "vehicle_count").persist()
+    day = F.sequence(F.lit(begin), F.lit(begin) + F.expr("INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR"))
+    hours = known.select("device_id").distinct().select("device_id", F.explode(day).alias("hour"))
+    of_day = F.col("passed_at").between(F.lit(begin), F.lit(begin) + F.expr("INTERVAL 24 HOURS"))
+    actual = flow.flow_hourly(tables.clean().where(of_day)).select("device_id", "hour", F.col("vehicle_count").alias("actual_count"))
+    naive = known.select("device_id", (F.col("hour") + F.expr("INTERVAL 24 HOURS")).alias("hour"), F.col("vehicle_count").alias("naive_count"))
+    made = forecast_hourly(known, origin=begin).select("device_id", "hour", F.col("forecast_vehicle_count").alias("predicted_count"))
+    key = ["device_id", "hour"]
+    return hours.join(actual, key, "left").join(naive, key, "left").join(made, key, "left").fillna(0)
+
+
+# ---- cameras -----------------------------------------------------------------------
+
+
+def locate_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated location of every camera that cars reach from a located one, beside its known location."""
+    tables = Tables(spark, root)
+    return placement.located_from_transits(_sightings(spark, root), tables.cameras())
+
+
 # ---- companions ------------------------------------------------------------------
 
 
@@ -225,6 +257,11 @@ def plate_trips(spark: SparkSession, root: str) -> DataFrame:
     return plates.plate_trips(_sightings(spark, root))
 
 
+def origin_destination_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly matrix of trips between the cameras where they begin and end."""
+    return plates.origin_destination_hourly(plate_trips(spark, root))
+
+
 def heavy_plates_approx(spark: SparkSession, root: str) -> DataFrame:
     """Plates with more than 0.1 % of all sightings."""
     return plates.heavy_plates(_sightings(spark, root))

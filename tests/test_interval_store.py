@@ -40,6 +40,6 @@ def test_partition_dates_follow_the_instant(spark):
 
 
 def test_speed_texts(spark):
-    texts = [" 61", "5.5", "1e2", ".5", "61d", "5F", "0x1p3", "NaN", "Infinity", "", None]
+    texts = [" 61", "5.5", "1e2", ".5", "61d", "5F", "0x1p3", "NaN", "Infinity", "", None, "1e999", "\t62\u3000"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_speed("t").alias("v")).collect()
-    assert [r["v"] for r in rows] == [61, 5.5, 100, 0.5] + [None] * 7
+    assert [r["v"] for r in rows] == [61, 5.5, 100, 0.5] + [None] * 8 + [62]
