@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from roadwatch.llm.text import Texts, Words, map_texts, texts_of, words_of
+from roadwatch.llm.text import Texts, Words, give_back_memory, map_texts, texts_of, words_of
 
 # Spark already runs a task on every core; the tokenizer's own threads would only get in their way.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -29,8 +29,10 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # Words longer than this are encoded as trees with leaves of LEAF characters.
 LONG_WORD = 2048
 LEAF = 1024
-# Distinct words, and parts of words, that a worker remembers between slices of text.
-REMEMBERED = 300_000
+# Bytes that a task keeps of the ids of distinct words, and as many of word parts, between slices
+# of text, and what an entry takes besides its ids.
+REMEMBERED = 24_000_000
+ENTRY = 160
 # Words of printable ASCII and composed Latin-1 letters, which need no normalising beyond
 # lower case, and where the tokenizer splits them.
 PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -90,6 +92,7 @@ class Vocabulary:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.memory: dict[int, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.held = 0
         self.model = Tokenizer(self.tokenizer.model)
         # The model spells bytes beyond ASCII as characters: those of Latin-1 that print, the others from U+0100 on.
         printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -101,6 +104,11 @@ class Vocabulary:
         self.names = pa.array(names + [b" " + n for n in names], pa.large_binary())
         self.size = size
 
+    def forget(self) -> None:
+        """Drop what was remembered of earlier texts."""
+        self.memory, self.parts, self.held = {}, {}, 0
+        give_back_memory()
+
     def encode_long(self, word: str) -> bytes:
         if any(s in word for s in self.special):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -125,7 +133,7 @@ class Vocabulary:
                 split.append((k, PLAIN_PARTS.findall(word.lower())))
             else:
                 other.append(k)
-        if len(self.parts) > REMEMBERED:
+        if ENTRY * len(self.parts) > REMEMBERED:
             self.parts = {}
         new = list({part for _, parts in split for part in parts if part not in self.parts})
         spelled = [p if p.isascii() else "".join(self.letters[b] for b in p.encode()) for p in new]
@@ -140,12 +148,14 @@ class Vocabulary:
         """The packed ids of each word; each distinct word is encoded once."""
         codes, distinct, first = distinct_values(words.hashes)
         new = [i for i, h in enumerate(distinct) if h not in self.memory]
-        if len(self.memory) + len(new) > REMEMBERED:
-            self.memory, new = {}, list(range(len(distinct)))
+        if self.held + ENTRY * len(new) > REMEMBERED:
+            self.memory, self.held, new = {}, 0, list(range(len(distinct)))
         data = words.texts.data.tobytes()
         places = first[new]
         strings = [data[a:b].decode(errors="replace") for a, b in zip(words.starts[places].tolist(), words.ends[places].tolist(), strict=True)]
-        self.memory.update(zip([distinct[i] for i in new], self.encode_words(strings), strict=True))
+        encoded_words = self.encode_words(strings)
+        self.held += sum(map(len, encoded_words)) + ENTRY * len(new)
+        self.memory.update(zip([distinct[i] for i in new], encoded_words, strict=True))
         return pa.array([self.memory[h] for h in distinct], pa.large_binary()).take(codes)
 
     def encode(self, column: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -208,7 +218,7 @@ def encoded(df: DataFrame, keep: list[str], text: str, tokenizer_path: str) -> D
         return [counts, ids.cast(pa.binary())]
 
     fields = [T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())]
-    return map_texts(df, keep, text, fields, encode)
+    return map_texts(df, keep, text, fields, encode, lambda: vocabulary(definition.value).forget())
 
 
 def decoded(df: DataFrame, keep: list[str], ids: str, tokenizer_path: str, text: str = "decoded") -> DataFrame:

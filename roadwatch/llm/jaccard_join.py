@@ -65,6 +65,10 @@ def set_nodes(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (mixed(np.diff(total) + np.diff(bounds).astype(np.uint64)) >> U64(1)).astype(np.int64)
 
 
+# Column that tells rows apart which share a key.
+ROW = "row identity"
+
+
 def text_nodes(df: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """(key, n_grams, node) of every row; the node is null for a text without words."""
 
@@ -334,15 +338,18 @@ def linked(df: DataFrame, key: str, text: str, size: int, percent: int) -> DataF
 def one_of_each(df: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """The rows of ``df`` without those that have a near copy with a smaller key.
 
-    Rows that repeat a key stay once. Rows without a key stay.
+    Rows may share a key: each is judged by its own text, and of equal keys the
+    text's hash decides which is smaller. Exact repeats of key and text stay
+    once. Rows without a key stay.
     """
-    verdicts = stored(linked(df, key, text, size, percent), "near-copies")
-    counts = verdicts.where("key is not null").groupBy("key").agg(
+    named = df.withColumn(ROW, F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("text")))
+    verdicts = stored(linked(named, ROW, text, size, percent), "near-copies")
+    counts = verdicts.where("key.key is not null").groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.bool_and(F.col("component") < F.col("key")).alias("copy")
     )
-    odd = stored(counts.where("copy or n > 1"), "dropped-keys")
-    alone = df.join(odd.select(F.col("key").alias(key)), key, "left_anti").select(*df.columns)
-    repeated = df.join(odd.where("not copy").select(F.col("key").alias(key)), key, "left_semi").dropDuplicates([key])
+    odd = stored(counts.where("copy or n > 1").withColumnRenamed("key", ROW), "dropped-keys")
+    alone = named.join(odd.select(ROW), ROW, "left_anti").select(*df.columns)
+    repeated = named.join(odd.where("not copy").select(ROW), ROW, "left_semi").dropDuplicates([ROW])
     return alone.union(repeated.select(*df.columns))
 
 

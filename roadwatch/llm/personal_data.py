@@ -22,12 +22,14 @@ from roadwatch.llm.perplexity_rules import CLASSES
 from roadwatch.llm.text import Texts, map_texts, runs, texts_of
 
 KINDS = ["email", "ip", "card", "phone"]
+# Nothing is given back after a mismatch, so each pattern runs through a long text once.
 PATTERNS = {
-    "email": re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(rb"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(rb"(?<![0-9])[0-9]++(\.[0-9]++){3}"),
     "card": re.compile(rb"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+MAILBOX = re.compile(rb"[A-Za-z0-9._%+-]*+")
+DOMAIN = re.compile(rb"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
 MASKS = {kind: f"[{kind.upper()}]".encode() for kind in KINDS}
 
 # Characters of a window, and those at each inner border that another window decides.
@@ -46,7 +48,7 @@ def passes_luhn(digits: bytes) -> bool:
 def valid(kind: str, found: bytes, checksum: bool = True) -> bool:
     digits = re.sub(rb"[^0-9]", b"", found)
     if kind == "ip":
-        return all(len(part.lstrip(b"0")) <= 3 and int(part) <= 255 for part in found.split(b"."))
+        return all(len(part.lstrip(b"0")) <= 3 and int(part.lstrip(b"0") or b"0") <= 255 for part in found.split(b"."))
     if kind == "card":
         return 16 <= len(digits) <= 19 and (not checksum or passes_luhn(digits))
     return kind == "email" or 8 <= len(digits) <= 15
@@ -66,15 +68,31 @@ DIGITS = b"0123456789"
 LETTERS = bytes(range(65, 91)) + bytes(range(97, 123))
 
 
+def matches(kind: str, text: bytes) -> Iterator[tuple[int, int]]:
+    """Leftmost ranges of a kind's shape that don't overlap."""
+    if kind != "email":
+        yield from (match.span() for match in PATTERNS[kind].finditer(text))
+        return
+    # An address is looked for around each at sign; before it stand the mailbox characters since the last one.
+    free, at = 0, text.find(b"@")
+    while at >= 0:
+        mailbox = MAILBOX.match(text[free:at][::-1]).end()
+        domain = DOMAIN.match(text, at + 1) if mailbox else None
+        if domain:
+            yield at - mailbox, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find(b"@", free)
+
+
 def rule_spans(texts: Texts, checksum: bool = True) -> list[tuple[int, int, int]]:
     """(start, end, kind number) byte ranges of all valid matches, per kind leftmost and not overlapping."""
     data, out = texts.data.tobytes(), []
     for kinds, allowed, needed in ((["email"], DIGITS + LETTERS + b"._%+-@", b"@"), (["ip", "card", "phone"], DIGITS + b" .()+-", DIGITS)):
         for a, b in places(texts, allowed, needed):
             for kind in kinds:
-                for match in PATTERNS[kind].finditer(data, a, b):
-                    if valid(kind, match[0], checksum):
-                        out.append((match.start(), match.end(), KINDS.index(kind)))
+                for start, end in matches(kind, data[a:b]):
+                    if valid(kind, data[a + start : a + end], checksum):
+                        out.append((a + start, a + end, KINDS.index(kind)))
     return sorted(out)
 
 
@@ -122,10 +140,21 @@ def fit(df: DataFrame, text: str, most: int = TRAINING_WINDOWS) -> dict[str, np.
         return [pa.array([[r.tobytes() for r in rows]] + [[]] * (len(column) - 1), pa.list_(pa.binary()))]
 
     found = map_texts(df, [], text, [T.StructField("rows", T.ArrayType(T.BinaryType()))], sample)
-    found = found.select(F.explode("rows").alias("row")).withColumn("order", F.xxhash64("row"))
     tagged = F.substring("row", WINDOW + 1, WINDOW) != F.lit(bytes(WINDOW))
-    parts = [found.where(kind).orderBy("order", "row").limit(most // 2) for kind in (tagged, ~tagged)]
-    rows = [np.frombuffer(r["row"], np.uint8) for part in parts for r in part.select("row").collect()]
+    found = found.select(F.explode("rows").alias("row")).select("row", F.xxhash64("row").alias("order"), tagged.alias("tagged"))
+    # Half of all hashes have the highest level, a quarter the next. The first levels
+    # that hold enough windows have about twice as many different ones at most.
+    found = found.withColumn("level", F.floor(F.log2(F.shiftrightunsigned("order", 1) + 1)).cast("int"))
+    counts = found.groupBy("tagged", "level").count().orderBy("level").collect()
+    rows, upto = [], {}
+    for kind in (True, False):
+        levels = [(r["level"], r["count"]) for r in counts if r["tagged"] == kind]
+        held = np.cumsum([n for _, n in levels])
+        upto[kind] = levels[min(int(np.searchsorted(held, most // 2)), len(levels) - 1)][0] if levels else -1
+    near = found.where(F.col("level") <= F.when(F.col("tagged"), upto[True]).otherwise(upto[False])).dropDuplicates(["row"]).collect()
+    for kind in (True, False):
+        chosen = sorted((r["level"], r["order"], bytes(r["row"])) for r in near if r["tagged"] == kind)[: most // 2]
+        rows += [np.frombuffer(row, np.uint8) for _, _, row in chosen]
     table = np.array(rows, np.int64).reshape(-1, 2 * WINDOW)
     codes, tags = table[:, :WINDOW].copy(), table[:, WINDOW:].copy()
     plus, digit, space = CLASSES[43], CLASSES[48], CLASSES[32]

@@ -32,20 +32,15 @@ _POWER_INVERSE = pow(_POWER, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20240506).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def reuse_memory() -> None:
-    """Let the C library keep the memory of freed arrays for the next ones, where it can be told so.
+def give_back_memory() -> None:
+    """Return the memory of freed arrays to the system.
 
-    Working arrays are made anew for every slice; fetching their pages from the
-    system each time takes longer than the work itself.
+    A worker lives on after its task, beside others that need the room.
     """
-    tell = getattr(ctypes.CDLL(None), "mallopt", None)
-    if tell:
-        trim_threshold, map_threshold = -1, -3  # as numbered by the GNU C library
-        tell(trim_threshold, 1 << 27)
-        tell(map_threshold, 1 << 25)
-
-
-reuse_memory()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -161,6 +156,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
     while at < len(column):
         upto = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, "right"))
         yield at, (at := max(min(upto, at + SLICE_ROWS), at + 1))
+    give_back_memory()
 
 
 def map_texts(
@@ -169,10 +165,11 @@ def map_texts(
     text: str,
     fields: list[T.StructField],
     function: Callable[[pa.Array], Iterable[pa.Array]],
+    finish: Callable[[], None] = give_back_memory,
 ) -> DataFrame:
     """The columns ``keep`` followed by ``fields``, which ``function`` makes from slices of the text column.
 
-    The input's other columns are not read. A new field may bear the name of an
+    A task calls ``finish`` at its end. The input's other columns are not read. A new field may bear the name of an
     input column that is not kept.
     """
     share_package(df.sparkSession)
@@ -181,11 +178,14 @@ def map_texts(
     names = [f.name for f in schema]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi in slices(batch.column(len(keep))):
-                part = batch.slice(lo, hi - lo)
-                made = function(part.column(len(keep)))
-                yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *made], names=names)
+        try:
+            for batch in batches:
+                for lo, hi in slices(batch.column(len(keep))):
+                    part = batch.slice(lo, hi - lo)
+                    made = function(part.column(len(keep)))
+                    yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *made], names=names)
+        finally:
+            finish()
 
     picked = [F.col(f"`{c}`").alias(f"kept_{i}") for i, c in enumerate(keep)]
     return df.select(*picked, F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(run, schema)

@@ -56,6 +56,14 @@ def test_one_of_each_keeps_one(documents):
     assert jaccard_join.one_of_each(table.limit(0), "doc_id", "text", 5, 80).count() == 0
 
 
+def test_texts_that_share_a_key_stay(documents):
+    text = [" ".join(f"{w}{k}" for k in range(50)) for w in "abc"]
+    table = documents([*text, text[0] + " end", text[1]]).withColumn("doc_id", F.when(F.col("doc_id") < 4, 1).otherwise(2).cast("long"))
+    kept = jaccard_join.one_of_each(table, "doc_id", "text", 5, 80).collect()
+    # One of the two versions of the first text stays, and the second text's row with the smaller key.
+    assert len(kept) == 3 and {r["text"][:2] for r in kept} == {"a0", "b0", "c0"} and {r["doc_id"] for r in kept} == {1}
+
+
 def test_full_slices_keep_their_last_set():
     import pyarrow as pa
 

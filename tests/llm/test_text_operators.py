@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -114,6 +115,27 @@ def test_license_places(documents):
 PRIVATE = ["write to ann.b+c@mail.example.org.", "from 10.0.0.256 or 10.0.0.25", "card 4111 1111 1111 1111 here", "call +1 (555) 010-9999 now", "ünlich 4111111111111111"]
 
 
+def test_rules_match_their_patterns():
+    """Base matches against plain patterns, on random texts made of the characters that matter."""
+    plain = {
+        "email": rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": rb"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    }
+    rng = random.Random(10)
+    for _ in range(3000):
+        text = "".join(rng.choice("aB@@..-_1122 +") for _ in range(rng.randint(1, 40))).encode()
+        for kind, pattern in plain.items():
+            assert list(personal_data.matches(kind, text)) == [m.span() for m in re.finditer(pattern, text)]
+
+
+def test_long_runs_take_linear_time():
+    texts = ["1" * 1_000_000, "a@" + "b" * 1_000_000, "0" * 9000 + ".1.1.1", "7.7.7.7 " * 50_000]
+    column = pa.array(texts)
+    began = time.time()
+    found = personal_data.rule_spans(personal_data.texts_of(column))
+    assert len(found) == 50_001 and time.time() - began < 20
+
+
 def test_personal_spans_and_masks(documents):
     table = documents([*PRIVATE, *ODD_TEXTS])
     model = tagger.new_parameters(personal_data.OUTSIDE + 1, len(personal_data.KINDS) + 1)
