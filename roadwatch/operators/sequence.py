@@ -178,6 +178,31 @@ def _bucketed_running_count(flagged, keys, bucket, order, out):
     )
 
 
+def least_later(
+    rows: DataFrame, key: str | Sequence[str], bucket: str, order: Sequence[str], value: str, out: str, hot_rows: int | None = None
+) -> DataFrame:
+    """Adds ``out``: the least ``value`` on the rows after this one, per key; NULL on the last row.
+
+    Ordered by ``(bucket, *order)``, which must tell the rows of a key apart. For
+    keys with more than ``hot_rows`` rows, the least values of whole buckets come first.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+
+    def after(by: list[str], order_by: list[str]) -> Window:
+        return Window.partitionBy(*by).orderBy(*[F.col(c).desc() for c in order_by]).rowsBetween(Window.unboundedPreceding, -1)
+
+    cold, hot = split_hot_keys(rows, keys, HOT_KEY_ROWS if hot_rows is None else hot_rows)
+    parts = []
+    if cold is not None:
+        parts.append(cold.withColumn(out, F.min(value).over(after(keys, [bucket, *order]))))
+    if hot is not None:
+        least = hot.groupBy(*keys, bucket).agg(F.min(value).alias("__least"))
+        least = least.select(*keys, bucket, F.min("__least").over(after(keys, [bucket])).alias("__beyond"))
+        within = F.min(value).over(after([*keys, bucket], list(order)))
+        parts.append(hot.join(least, [*keys, bucket]).withColumn(out, F.least(within, "__beyond")).drop("__beyond"))
+    return _union(parts)
+
+
 def top_k_per_key(
     rows: DataFrame, key: str | Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
 ) -> DataFrame:

@@ -71,7 +71,17 @@ SCHEMAS = {
 _FACT_TYPES = {"passage_id": T.LongType(), "passed_at": T.TimestampType(), "ingested_at": T.TimestampType()} | dict.fromkeys(("x", "y", "speed"), T.DoubleType())
 SCHEMAS["facts"] = T.StructType([T.StructField(c, _FACT_TYPES.get(c, T.StringType())) for c in FACT_COLUMNS])
 SCHEMAS["quarantine"] = T.StructType([*PASSAGES_SCHEMA.fields, T.StructField("reason", T.StringType())])
-for _name in ("facts", "quarantine"):
+# So does the log of changed alerts.
+_ALERT_FIELDS = {f.name: f for f in ALERT_SCHEMA}
+SCHEMAS["alert_changes"] = T.StructType(
+    [
+        *[_ALERT_FIELDS[c] for c in ("plate", "prev_passed_at", "prev_device_id", "passed_at", "device_id")],
+        T.StructField("change", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+        _ALERT_FIELDS["speed_mps"],
+    ]
+)
+for _name in ("facts", "quarantine", "alert_changes"):
     SCHEMAS[_name] = T.StructType([*SCHEMAS[_name].fields, *INTERVAL_FIELDS])
 
 COMMIT_SCHEMA = T.StructType(

@@ -127,6 +127,52 @@ legs AS (
     + _ALERTS.format(detected="make_timestamp((s.ivl + 1) * 60000000)")
 )
 
+# The batch result after each ingest minute that holds the plate, compared with those before and after.
+ALERT_CHANGELOG_SQL = (
+    "WITH " + _CTES + "," + r"""
+stored AS (
+  SELECT plate, passed_at, device_id, 1 AS src,
+         min(CAST(floor(epoch_us(ingested_at) / 60000000) AS BIGINT)) AS minute
+  FROM sightings GROUP BY plate, passed_at, device_id
+  UNION ALL
+  SELECT plate, passed_at, device_id, 0 AS src, -1 AS minute FROM good_state
+),
+steps AS (
+  SELECT plate, minute AS step, lag(minute) OVER w AS step_before, lead(minute) OVER w AS step_after
+  FROM (SELECT DISTINCT plate, minute FROM stored WHERE src = 1)
+  WINDOW w AS (PARTITION BY plate ORDER BY minute)
+),
+legs AS (
+  SELECT plate, step, step_before, step_after,
+         lag(passed_at) OVER w AS prev_passed_at,
+         lag(device_id) OVER w AS prev_device_id,
+         lag(src) OVER w AS prev_src,
+         passed_at, device_id, src
+  FROM steps JOIN stored USING (plate)
+  WHERE minute <= step
+  WINDOW w AS (PARTITION BY plate, step ORDER BY src, passed_at, device_id)
+),
+""" + _SCORE.format(extra=", l.step, l.step_before, l.step_after") + r"""
+alerts AS (
+  SELECT DISTINCT plate, prev_passed_at, prev_device_id, passed_at, device_id, step, step_before, step_after, speed_mps
+  FROM scored2 WHERE speed_mps > 30 AND distance_km > 3.0
+),
+changes AS (
+  SELECT a.*, 'added' AS change, a.step AS changed FROM alerts a
+  WHERE NOT EXISTS (FROM alerts b WHERE b.step = a.step_before AND b.plate = a.plate AND b.passed_at = a.passed_at
+    AND b.device_id = a.device_id AND b.prev_passed_at = a.prev_passed_at AND b.prev_device_id = a.prev_device_id)
+  UNION ALL
+  SELECT a.*, 'withdrawn' AS change, a.step_after AS changed FROM alerts a
+  WHERE a.step_after IS NOT NULL
+    AND NOT EXISTS (FROM alerts b WHERE b.step = a.step_after AND b.plate = a.plate AND b.passed_at = a.passed_at
+    AND b.device_id = a.device_id AND b.prev_passed_at = a.prev_passed_at AND b.prev_device_id = a.prev_device_id)
+)
+SELECT plate, prev_passed_at, prev_device_id, passed_at, device_id, change,
+       make_timestamp((changed + 1) * 60000000) AS changed_at, speed_mps
+FROM changes
+"""
+)
+
 SCORED_LEGS_SQL = (
     "WITH " + _CTES + "," + _SEQUENCE + _SCORE.format(extra="") + "x AS (SELECT 1)\n"
     + r"""
