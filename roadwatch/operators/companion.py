@@ -7,7 +7,7 @@ companions; connected groups of companions are convoys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import is_valid_plate, minute_of
@@ -19,6 +19,10 @@ CELL = ["device_id", "direction", "minute"]
 # key then yields at most BLOCK * BLOCK candidate pairs.
 PAIR_BLOCK = 256
 
+# Plates above which a cell is crowded: more than pass one camera in a minute,
+# unless its clock is stuck.
+CROWDED = 256
+
 
 def companion_index(clean_passages: DataFrame) -> DataFrame:
     """(device_id, direction, minute, plates): distinct valid plates per cell, sorted by code point.
@@ -86,20 +90,54 @@ def cell_pairs(index: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     )
 
 
-def companion_pairs(index: DataFrame, min_cells: int = 3, block: int = PAIR_BLOCK) -> DataFrame:
-    """Plate pairs sharing at least ``min_cells`` cells, with the first and last shared minute."""
+def companion_pairs(index: DataFrame, min_cells: int = 3, block: int = PAIR_BLOCK, crowded: int = CROWDED) -> DataFrame:
+    """Plate pairs sharing at least ``min_cells`` cells, with the first and last shared minute.
+
+    Of the cells with more than ``crowded`` plates, each plate leaves out its
+    ``min_cells - 1`` largest when pairs are enumerated. Companions still meet:
+    the smallest of the cells they share is left out by neither. Only for pairs that
+    met are the left-out cells then looked up. ``index`` is read several times, so
+    it should be a stored table.
+    """
+    large = index.where(F.size("plates") > crowded)
+    if min_cells < 2 or large.isEmpty():
+        return _pair_counts(cell_pairs(index, block)).where(F.col("shared_cells") >= min_cells)
+    cell = F.struct(*CELL)
+    members = large.select(F.size("plates").alias("n"), cell.alias("cell"), F.explode("plates").alias("plate"))
+    largest_first = Window.partitionBy("plate").orderBy(F.col("n").desc(), F.col("cell").desc())
+    members = members.withColumn("rank", F.row_number().over(largest_first)).drop("n").checkpoint()
+    thinned = members.where(F.col("rank") >= min_cells).groupBy("cell").agg(F.sort_array(F.collect_list("plate")).alias("plates"))
+    few = index.where(F.size("plates") <= crowded).select(*CELL, "plates").unionByName(thinned.select("cell.*", "plates"))
+    met = _pair_counts(cell_pairs(few, block))
+
+    left_out = members.where(F.col("rank") < min_cells).groupBy("plate").agg(F.collect_list("cell").alias("out"))
+    for side in ("a", "b"):
+        met = met.join(left_out.select(F.col("plate").alias(f"plate_{side}"), F.col("out").alias(f"out_{side}")), f"plate_{side}", "left")
+    none = F.array().cast(left_out.schema["out"].dataType)
+    met = met.withColumn("out", F.array_union(F.coalesce("out_a", none), F.coalesce("out_b", none)))
+    met = met.where(F.col("shared_cells") + F.size("out") >= min_cells)
+    looked_up = met.select("plate_a", "plate_b", "shared_cells", "first_minute", "last_minute", F.explode_outer("out").alias("cell"))
+    for side in ("a", "b"):
+        there = members.select(F.col("plate").alias(f"plate_{side}"), "cell", F.lit(True).alias(f"has_{side}"))
+        looked_up = looked_up.join(there, [f"plate_{side}", "cell"], "left")
+    also = F.when(F.col("has_a") & F.col("has_b"), F.col("cell.minute"))
     return (
-        cell_pairs(index, block)
-        .groupBy("plate_a", "plate_b")
+        looked_up.groupBy("plate_a", "plate_b")
         .agg(
-            F.count(F.lit(1)).alias("shared_cells"),
-            F.min("minute").alias("first_minute"),
-            F.max("minute").alias("last_minute"),
+            (F.first("shared_cells") + F.count(also)).alias("shared_cells"),
+            F.least(F.first("first_minute"), F.min(also)).alias("first_minute"),
+            F.greatest(F.first("last_minute"), F.max(also)).alias("last_minute"),
         )
         .where(F.col("shared_cells") >= min_cells)
     )
 
 
+def _pair_counts(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("plate_a", "plate_b").agg(
+        F.count(F.lit(1)).alias("shared_cells"), F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute")
+    )
+
+
 def top_companions(pairs: DataFrame, k: int = 5) -> DataFrame:
     """Each plate's ``k`` most frequent companions (ties by companion), ranked 1..k."""
     both = pairs.select(

@@ -216,21 +216,26 @@ def companion_cell_sizes(spark: SparkSession, root: str) -> DataFrame:
     return comp.cell_sizes(comp.companion_index(Tables(spark, root).clean()))
 
 
+def _companion_pairs(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    index = store(comp.companion_index(Tables(spark, root).clean()), new_work_dir(spark, "companion-cells"))
+    return comp.companion_pairs(index)
+
+
 def companion_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Plate pairs seen in the same cell at least three times."""
-    return comp.companion_pairs(comp.companion_index(Tables(spark, root).clean()))
+    return _companion_pairs(spark, root)
 
 
 def companion_groups(spark: SparkSession, root: str) -> DataFrame:
     """Convoys: connected groups of plates linked by repeated companionship."""
-    checkpoint_root(spark)
-    pairs = comp.companion_pairs(comp.companion_index(Tables(spark, root).clean()))
+    pairs = _companion_pairs(spark, root)
     return comp.connected_groups(pairs.select("plate_a", "plate_b"))
 
 
 def top_companions(spark: SparkSession, root: str) -> DataFrame:
     """Each plate's five most frequent companions."""
-    return comp.top_companions(comp.companion_pairs(comp.companion_index(Tables(spark, root).clean())))
+    return comp.top_companions(_companion_pairs(spark, root))
 
 
 # ---- plates ------------------------------------------------------------------------
