@@ -42,3 +42,13 @@ def test_crowded_cells_enumerate_few_pairs(cells, monkeypatch):
         companion.companion_pairs(cells, crowded=crowded)
     plain, pruned = (pairs.count() for pairs in enumerated)
     assert pruned < plain / 2
+
+
+def test_pairs_are_added_up_without_a_shuffle(cells, capsys):
+    """The rows of one pair lie together, so only plates are sent to other tasks, and pairs below the limit go nowhere."""
+    found = companion._pair_counts(companion.cell_pairs(cells, block=40), 3)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("plate_a") < plan.index("Exchange") and plan.count("Exchange") == 1
+    pairs = [(r["plate_a"], r["plate_b"]) for r in found.collect()]
+    assert len(pairs) == len(set(pairs)) > 0
