@@ -52,3 +52,18 @@ def test_pairs_are_added_up_without_a_shuffle(cells, capsys):
     assert plan.index("plate_a") < plan.index("Exchange") and plan.count("Exchange") == 1
     pairs = [(r["plate_a"], r["plate_b"]) for r in found.collect()]
     assert len(pairs) == len(set(pairs)) > 0
+
+
+@pytest.mark.parametrize("job", [companion.top_companions])
+def test_pairs_are_made_once(spark, job):
+    """Both plates of a pair get their row from one reading of the pairs, which are costly to make."""
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    pairs = spark.createDataFrame([("a", "b", 4), ("b", "c", 3), ("x", "y", 5)], "plate_a string, plate_b string, shared_cells long")
+    found = job(pairs.mapInArrow(count, pairs.schema)).collect()
+    assert made.value == 3 and {r["plate"] for r in found} == set("abcxy")
