@@ -54,7 +54,7 @@ def test_pairs_are_added_up_without_a_shuffle(cells, capsys):
     assert len(pairs) == len(set(pairs)) > 0
 
 
-@pytest.mark.parametrize("job", [companion.top_companions])
+@pytest.mark.parametrize("job", [companion.top_companions, companion.connected_groups])
 def test_pairs_are_made_once(spark, job):
     """Both plates of a pair get their row from one reading of the pairs, which are costly to make."""
     made = spark.sparkContext.accumulator(0)
