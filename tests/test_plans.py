@@ -71,3 +71,8 @@ def test_interval_prunes_ingest_date_partitions(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(ingest_date" in text
     expected = filter_ingest_interval(t.passages(), dt.datetime(2024, 5, 7, 1), dt.datetime(2024, 5, 7, 2))
     assert rows.count() == expected.count() > 0
+
+
+def test_duplicates_compare_only_repeated_rows(spark):
+    text = formatted(report_jobs.duplicate_passages(spark, data_dir("sf0.001")))
+    assert "LeftSemi" in text and "distinct" not in text and "SortMergeJoin" not in text
