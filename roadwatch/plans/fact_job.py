@@ -49,15 +49,13 @@ def add_interval(spark: SparkSession, tables_root: str, store_root: str, begin,
     store.reject_overlap(start, stop, stop - start, outputs)
     run_id = f"r{uuid.uuid4().hex[:16]}"
     rows = filter_ingest_interval(tables.passages(), instant(start), instant(stop))
-    captures = first_captures(normalise(rows)).persist()
-    try:
-        new = captures.join(known_captures(store, captures, start), "passage_id", "left_anti")
-        sorted_facts = facts(new, tables.dimension()).repartitionByRange("passage_id").sortWithinPartitions("passage_id")
-        store.write("facts", sorted_facts, run_id, start=start)
-        store.write("quarantine", quarantine(rows), run_id, start=start)
-        store.commit(start, stop, run_id, outputs=outputs)
-    finally:
-        captures.unpersist()
+    clean = normalise(rows)
+    new = clean.join(known_captures(store, clean, start), "passage_id", "left_anti")
+    # Dealt by ranges of ids, the copies of a capture meet and the table is sorted with the same shuffle.
+    captures = first_captures(new.repartitionByRange("passage_id"))
+    store.write("facts", facts(captures, tables.dimension()).sortWithinPartitions("passage_id"), run_id, start=start)
+    store.write("quarantine", quarantine(rows), run_id, start=start)
+    store.commit(start, stop, run_id, outputs=outputs)
 
 
 def passage_facts(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

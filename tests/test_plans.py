@@ -76,3 +76,15 @@ def test_interval_prunes_ingest_date_partitions(spark, scratch_dir):
 def test_duplicates_compare_only_repeated_rows(spark):
     text = formatted(report_jobs.duplicate_passages(spark, data_dir("sf0.001")))
     assert "LeftSemi" in text and "distinct" not in text and "SortMergeJoin" not in text
+
+
+def test_captures_are_dealt_once(spark, scratch_dir, monkeypatch):
+    """The shuffle that brings copies of a capture together also sorts the table; nothing is kept in between."""
+    from roadwatch.plans import fact_job
+
+    plans = {}
+    write = fact_job.IntervalStore.write
+    monkeypatch.setattr(fact_job.IntervalStore, "write", lambda self, name, rows, *a, **b: plans.update({name: formatted(rows)}) or write(self, name, rows, *a, **b))
+    assert fact_job.passage_facts(spark, data_dir("sf0.001"), scratch_dir).count() > 0
+    assert "InMemory" not in plans["facts"] and "hashpartitioning(passage_id" not in plans["facts"]
+    assert plans["facts"].count("Arguments: rangepartitioning(passage_id") == 1
