@@ -88,3 +88,8 @@ def test_captures_are_dealt_once(spark, scratch_dir, monkeypatch):
     assert fact_job.passage_facts(spark, data_dir("sf0.001"), scratch_dir).count() > 0
     assert "InMemory" not in plans["facts"] and "hashpartitioning(passage_id" not in plans["facts"]
     assert plans["facts"].count("Arguments: rangepartitioning(passage_id") == 1
+
+
+def test_forecast_reads_the_passages_once(spark):
+    files = report_jobs.flow_forecast(spark, data_dir("sf0.001")).inputFiles()
+    assert files and not any("passages" in f for f in files)
