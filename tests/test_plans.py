@@ -93,3 +93,7 @@ def test_captures_are_dealt_once(spark, scratch_dir, monkeypatch):
 def test_forecast_reads_the_passages_once(spark):
     files = report_jobs.flow_forecast(spark, data_dir("sf0.001")).inputFiles()
     assert files and not any("passages" in f for f in files)
+
+
+def test_plate_activity_holds_each_visit_once(spark):
+    assert "Expand" not in formatted(report_jobs.plate_activity(spark, data_dir("sf0.001")))
