@@ -14,12 +14,12 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import epoch_seconds, grid_distance_km, minute_number
 from roadwatch.operators.detection import Cameras
-from roadwatch.operators.joins import lookup
+from roadwatch.operators.joins import is_small, lookup
 from roadwatch.operators.sequence import pair_with_previous
 from roadwatch.settings import DEFAULT_DETECTION, EARTH_RADIUS_KM, Detection
 
@@ -52,18 +52,20 @@ def clone_tracks(sightings: DataFrame, cameras: Cameras, settings: Detection = D
     last, then the one with the lower number. ``car_no`` is NULL at cameras
     without location. Repeated sightings count once.
     """
-    rows = sightings.select("plate", "passed_at", "device_id").distinct()
+    rows = sightings.select("plate", "passed_at", "device_id")
     placed = lookup(rows, cameras.locations, "device_id", "device_id", "", cameras.replicate)
+    # A repeated sighting is no distance from itself, so repeats don't change which plates have such a leg.
     located = placed.where("x is not null").withColumn("bucket", minute_number("passed_at"))
     legs = pair_with_previous(located, "plate", "bucket", ["passed_at", "device_id"], ["passed_at", "x", "y"])
     km = grid_distance_km("prev_x", "prev_y", "x", "y")
     gap = epoch_seconds("passed_at") - epoch_seconds("prev_passed_at") + settings.gap_pad_s
     broken = (km > settings.distance_km) & (km * 1000 / gap > settings.speed_mps)
-    shared = placed.join(legs.where(broken).select("plate").distinct(), "plate", "left_semi")
+    plates = legs.where(broken).select("plate").distinct().checkpoint()
+    shared = placed.join(F.broadcast(plates) if is_small(plates) else plates, "plate", "left_semi").distinct()
 
     ordered = shared.where("x is not null").select("plate", "passed_at", "device_id", epoch_seconds("passed_at").alias("second"), "x", "y")
     ordered = ordered.repartition("plate").sortWithinPartitions("plate", "passed_at", "device_id")
     tracks = ordered.mapInArrow(assign_cars, "plate string, passed_at timestamp, device_id string, car_no int")
     unplaced = shared.where("x is null").select("plate", "passed_at", "device_id", F.lit(None).cast("int").alias("car_no"))
-    cars = tracks.groupBy("plate").agg(F.max("car_no").alias("cars"))
-    return tracks.unionByName(unplaced).join(cars, "plate").select("plate", "passed_at", "device_id", "car_no", "cars")
+    cars = F.max("car_no").over(Window.partitionBy("plate"))
+    return tracks.unionByName(unplaced).select("plate", "passed_at", "device_id", "car_no", cars.alias("cars"))

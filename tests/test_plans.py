@@ -97,3 +97,11 @@ def test_forecast_reads_the_passages_once(spark):
 
 def test_plate_activity_holds_each_visit_once(spark):
     assert "Expand" not in formatted(report_jobs.plate_activity(spark, data_dir("sf0.001")))
+
+
+def test_clone_tracks_find_shared_plates_first(spark):
+    """The legs of all plates are paired once; the rest of the job reads only plates that several cars use."""
+    from roadwatch.plans import detection_jobs
+
+    text = formatted(detection_jobs.clone_tracks(spark, data_dir("sf0.001")))
+    assert "LeftSemi" in text and "prev_passed_at" not in text
