@@ -105,3 +105,14 @@ def test_clone_tracks_find_shared_plates_first(spark):
 
     text = formatted(detection_jobs.clone_tracks(spark, data_dir("sf0.001")))
     assert "LeftSemi" in text and "prev_passed_at" not in text
+
+
+def test_backfill_reads_the_times_once(spark, scratch_dir, monkeypatch):
+    """All four outputs are made from passages that were typed before, not from the log's text again."""
+    from roadwatch.plans import interval_job
+
+    files = {}
+    write = interval_job.IntervalStore.write
+    monkeypatch.setattr(interval_job.IntervalStore, "write", lambda self, name, rows, *a, **b: files.update({name: rows.inputFiles()}) or write(self, name, rows, *a, **b))
+    interval_job.backfill(spark, data_dir("sf0.001"), scratch_dir, 86_400)
+    assert len(files) == 4 and not any("/passages.parquet" in f for found in files.values() for f in found)
