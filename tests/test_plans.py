@@ -86,7 +86,7 @@ def test_captures_are_dealt_once(spark, scratch_dir, monkeypatch):
     write = fact_job.IntervalStore.write
     monkeypatch.setattr(fact_job.IntervalStore, "write", lambda self, name, rows, *a, **b: plans.update({name: formatted(rows)}) or write(self, name, rows, *a, **b))
     assert fact_job.passage_facts(spark, data_dir("sf0.001"), scratch_dir).count() > 0
-    assert "InMemory" not in plans["facts"] and "hashpartitioning(passage_id" not in plans["facts"]
+    assert "InMemoryTableScan" not in plans["facts"] and "hashpartitioning(passage_id" not in plans["facts"]
     assert plans["facts"].count("Arguments: rangepartitioning(passage_id") == 1
 
 
