@@ -22,14 +22,14 @@ NOTHING = CLASSES  # class of what fills places beyond a text
 BATCH = 128
 
 
-def cut(tokens: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut(tokens: np.ndarray, bounds: np.ndarray, size: int, part: slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over texts, given as tokens below ``size`` and each text's first token.
 
     Returns the tokens read and the tokens to predict, both (window, place),
     and for each predicted place its number among all predictions, or -1. Every
     token and every text's closing border is predicted once, with at least
     CONTEXT places before it unless the text starts there. ``size`` stands for
-    a border and ``size + 1`` for nothing.
+    a border and ``size + 1`` for nothing. ``part`` picks some of the windows.
     """
     lengths = np.diff(bounds) + 1  # predictions of each text
     first = np.concatenate([[0], np.cumsum(lengths)])
@@ -37,6 +37,7 @@ def cut(tokens: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray,
     counts = -(-lengths // step)
     text = np.repeat(np.arange(len(lengths)), counts)
     number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    text, number = text[part], number[part]
     place = number[:, None] * step - CONTEXT + np.arange(WINDOW)
     inside = (place >= 0) & (place < lengths[text][:, None])
     border, nothing = size, size + 1
@@ -48,8 +49,12 @@ def cut(tokens: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray,
     return np.where(inside, before, nothing), after, np.where(scored, first[text][:, None] + place, -1)
 
 
-def new_parameters(pairs: np.ndarray, counts: np.ndarray, size: int) -> dict[str, np.ndarray]:
-    """Start from the classes that follow each class; ``pairs`` counts them, and ``counts`` each class in the whole corpus."""
+def new_parameters(pairs: np.ndarray, counts: np.ndarray, size: int, classes: np.ndarray | None = None, topics: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Start from the classes that follow each class; ``pairs`` counts them, and ``counts`` each class in the whole corpus.
+
+    With ``topics``, how often each token occurs in each of at most VALUE topics, the first
+    values of a token are its topics, and they speak for the classes that are frequent there.
+    """
     rng = np.random.default_rng(3)
     smoothed = pairs + 5 * (counts + 0.5) / (counts + 0.5).sum()
     out = {
@@ -59,6 +64,14 @@ def new_parameters(pairs: np.ndarray, counts: np.ndarray, size: int) -> dict[str
         "out": rng.normal(0, 0.05, (VALUE, CLASSES)),
         "token": np.zeros((size + 2, 2 * KEY + VALUE)),
     }
+    if topics is not None:
+        share = (topics.sum(0) + 1) / (topics.sum() + topics.shape[1])
+        values = slice(2 * KEY, 2 * KEY + topics.shape[1])
+        out["shared"][:, values] = 0
+        out["token"][:size, values] = (topics + 5 * share) / (topics.sum(1, keepdims=True) + 5) - share
+        of_class = np.stack([np.bincount(classes[:size], n, CLASSES) for n in topics.T]) + 0.5 * share[:, None]
+        within = of_class / of_class.sum(1, keepdims=True)
+        out["out"][: len(share)] = np.log((within + 1e-4) / (of_class.sum(0) / of_class.sum() + 1e-4))
     return {k: v.astype(np.float32) for k, v in out.items()}
 
 
@@ -106,37 +119,54 @@ class Predictor:
 
 
 def gradients(p: dict[str, np.ndarray], classes: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Gradients of the mean loss over windows as ``cut`` returns them. Those of "token" are only for the distinct tokens, which come second."""
+    """Gradients of the mean loss at the places past the context, over windows as ``cut`` returns them.
+
+    Those of "token" are only for the distinct tokens, which come second.
+    """
     of = classes[x]
     query, key, value = extended(p["token"][x] + p["shared"][of], of)
+    query = query[:, CONTEXT:]
     weights, total, gathered = attend(query, key, value, p["near"])
     weights /= total
-    chance = gathered.reshape(-1, VALUE) @ p["out"] + p["last"][of.ravel()]
-    chance -= chance.max(1, keepdims=True)
-    np.exp(chance, out=chance)
-    chance /= chance.sum(1, keepdims=True)
-    chance[np.arange(len(chance)), np.minimum(classes[y].ravel(), CLASSES - 1)] -= 1
-    real = of.ravel() != NOTHING
-    d_logits = chance * (real / np.float32(max(1, real.sum())))[:, None].astype(np.float32)
+    last, right = of[:, CONTEXT:].ravel(), classes[y[:, CONTEXT:]].ravel()
+    real = last != NOTHING
+    share = (real / max(1, real.sum())).astype(np.float32)
+    d_logits = gathered.reshape(-1, VALUE) @ p["out"]
+    d_logits += p["last"][last]
+    np.exp(d_logits, out=d_logits)
+    d_logits *= (share / (d_logits @ np.ones(CLASSES, np.float32)))[:, None]
+    d_logits[np.arange(len(last)), np.minimum(right, CLASSES - 1)] -= share
     d_gathered = (d_logits @ p["out"].T).reshape(gathered.shape)
-    d_weights = d_gathered @ value[:, :, :VALUE].transpose(0, 2, 1)
-    d_scores = weights * (d_weights - (weights * d_weights).sum(2, keepdims=True))
-    turned = d_scores.transpose(0, 2, 1)
-    d_vectors = np.concatenate([d_scores @ key[:, :, :KEY], turned @ query[:, :, :KEY], weights.transpose(0, 2, 1) @ d_gathered], 2).reshape(x.size, -1)
-    member = np.zeros((CLASSES + 1, x.size), np.float32)
-    member[of.ravel(), np.arange(x.size)] = 1
-    order = np.argsort(x, axis=None, kind="stable")
-    tokens, first = np.unique(x.ravel()[order], return_index=True)
-    near = np.bincount(np.maximum(DISTANCE, 0).ravel(), (d_scores.sum(0) * CAUSAL).ravel(), WINDOW).astype(np.float32)
+    d_scores = d_gathered @ value[:, :, :VALUE].transpose(0, 2, 1)
+    d_scores -= (d_gathered * gathered).sum(2, keepdims=True)
+    d_scores *= weights
+    d_vectors = np.zeros((*x.shape, 2 * KEY + VALUE), np.float32)
+    d_vectors[:, CONTEXT:, :KEY] = d_scores @ key[:, :, :KEY]
+    d_vectors[:, :, KEY : 2 * KEY] = d_scores.transpose(0, 2, 1) @ query[:, :, :KEY]
+    d_vectors[:, :, 2 * KEY :] = weights.transpose(0, 2, 1) @ d_gathered
+    # Numpy sorts 16-bit numbers in linear time.
+    order = np.argsort(x.astype(np.uint16 if len(classes) <= 1 << 16 else np.int64), axis=None, kind="stable")
+    ordered = x.ravel()[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    tokens = ordered[first]
+    d_token = np.add.reduceat(d_vectors.reshape(x.size, -1)[order], first, 0)
+    near = np.bincount(np.maximum(DISTANCE[CONTEXT:], 0).ravel(), (d_scores.sum(0) * CAUSAL[CONTEXT:]).ravel(), WINDOW).astype(np.float32)
     return {
-        "last": member @ d_logits,
-        "shared": member @ d_vectors,
+        "last": members(last) @ d_logits,
+        "shared": members(classes[tokens]) @ d_token,
         "near": near,
         "out": gathered.reshape(-1, VALUE).T @ d_logits,
-        "token": np.add.reduceat(d_vectors[order], first, 0),
+        "token": d_token,
     }, tokens
 
 
+def members(classes: np.ndarray) -> np.ndarray:
+    """A row per class with ones where it stands."""
+    out = np.zeros((CLASSES + 1, len(classes)), np.float32)
+    out[classes, np.arange(len(classes))] = 1
+    return out
+
+
 class Trainer:
     """Fits parameters by Adam, one batch of windows at a time; of the tokens' own vectors only those in the batch move."""
 

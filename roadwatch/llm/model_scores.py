@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.llm import attention
-from roadwatch.llm.bpe import Vocabulary, vocabulary, word_vocabulary
+from roadwatch.llm.bpe import packed_ids, vocabulary, word_vocabulary
 from roadwatch.llm.perplexity_rules import sums
 from roadwatch.llm.store import share_package, stored
-from roadwatch.llm.text import Words, map_texts, slices, texts_of, words_of
+from roadwatch.llm.text import Words, give_back_memory, map_texts, slices, texts_of, words_of
 
 # Most words whose counts every task holds; rarer words get theirs through a join.
 SHARED_WORDS = 1 << 17
@@ -43,6 +43,8 @@ TOPICS = 8
 # Share of a word's probability that is left independent of the words before it.
 GENERAL = 0.02
 CHUNK = 64
+# Bytes of packed tokens that are handled at a time.
+TOKEN_BYTES = 1 << 18
 # Tokens of the runs that are each taken to be of one topic.
 RUN_TOKENS = 32
 
@@ -52,100 +54,67 @@ def held_out(key: str) -> Column:
     return F.coalesce(F.crc32(F.col(f"`{key}`").cast("string")) % 5 == 1, F.lit(False))
 
 
-def gathered(texts: DataFrame, definition: str) -> DataFrame:
-    """Rows of a column of texts: counted words (value, n, data) with their hashes, and the packed tokens of all texts (tokens).
-
-    Each task adds up the counts of a batch first. END follows each text's tokens.
-    """
-    share_package(texts.sparkSession)
+def gathered(texts: DataFrame, definition: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns ``keep``, the text, the packed ids of its subword tokens (tokens) and how many of them each word has (lengths)."""
     shared = texts.sparkSession.sparkContext.broadcast(definition)
-    names = ["value", "n", "data", "tokens"]
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, counts, spelled = [], [], []
-            for lo, hi in slices(batch.column(0)):
-                words = words_of(texts_of(batch.column(0).slice(lo, hi - lo), lower=True))
-                found, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
-                data = words.texts.data.tobytes()
-                spelled.append(pa.array([data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)], pa.binary()))
-                hashes.append(found)
-                counts.append(n)
-                ids, first = token_ids(shared.value, words)
-                tokens = np.insert(ids.astype(np.int32), first[words.bounds[1:]], END).tobytes()
-                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([tokens], pa.binary())], names=names)
-            if hashes:
-                values, first, code = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-                n = np.bincount(code, np.concatenate(counts), len(values)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values.astype(np.int64)), pa.array(n), pa.concat_arrays(spelled).take(pa.array(first)), pa.nulls(len(values), pa.binary())],
-                    names=names,
-                )
+    def encode(column: pa.Array) -> list[pa.Array]:
+        words = words_of(texts_of(column, lower=True))
+        ids, lengths = vocabulary(shared.value).tokens_of(words)
+        first = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        return [column, packed(ids, first[words.bounds]), packed(lengths, words.bounds)]
 
-    return texts.mapInArrow(gather, "value long, n long, data binary, tokens binary")
+    fields = [T.StructField("text", T.StringType()), T.StructField("tokens", T.BinaryType()), T.StructField("lengths", T.BinaryType())]
+    return map_texts(texts, list(keep), "text", fields, encode, lambda: vocabulary(shared.value).forget())
 
 
-END = -1
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of values[bounds[i]:bounds[i + 1]] for each i."""
+    offsets = np.ascontiguousarray(bounds * values.itemsize, np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)]).cast(pa.binary())
 
 
-def unpacked(tokens: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of several texts, and each text's first."""
-    ids = np.frombuffer(tokens, np.int32)
-    ends = np.flatnonzero(ids == END)
-    return ids[ids != END].astype(np.int64), np.concatenate([[0], ends - np.arange(len(ends))])
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that ``packed`` put into a column, and each row's first."""
+    rows = packed_ids(column)
+    return rows.data.view(np.int32).astype(np.int64), rows.offsets // 4
 
 
 def summed(tokens: DataFrame, function: Callable[[Iterator[tuple[np.ndarray, np.ndarray]]], np.ndarray]) -> np.ndarray | float:
     """The sum of the arrays that ``function`` makes of each task's texts; 0 without texts. Tasks add up most of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value = function(unpacked(row.as_py()) for batch in batches for row in batch.column(0))
+        columns = (batch.column(0) for batch in batches)
+        value = function(unpacked(column.slice(lo, hi - lo)) for column in columns for lo, hi in slices(column, TOKEN_BYTES))
         yield pa.RecordBatch.from_arrays([pa.array([value.astype(np.float32).tobytes()], pa.binary())], names=["value"])
+        give_back_memory()
 
     made = tokens.mapInArrow(run, "value binary").rdd.map(lambda row: np.frombuffer(row[0], np.float32).astype(np.float64))
     depth = max(2, math.ceil(math.log(max(made.getNumPartitions(), 1), 4)))
     return made.treeAggregate(0.0, lambda a, b: a + b, lambda a, b: a + b, depth)
 
 
-def token_counts(words: DataFrame, definition: str) -> np.ndarray:
-    """Three counts of each token, from the corpus' counted words (spelled, n): anywhere, as a word's first, and the distinct words it begins."""
-    shared = words.sparkSession.sparkContext.broadcast(definition)
+def counted_words(texts: DataFrame) -> DataFrame:
+    """(word, opening, n): the hash of each distinct word, its first token (null if it has none), and how often it stands in the gathered texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = vocabulary(shared.value)
-        found = np.zeros((3, tokenizer.size))
         for batch in batches:
-            ids, first = spelled_ids(tokenizer, batch.column(0).to_pylist())
-            times = batch.column(1).to_numpy()
-            some = np.diff(first) > 0
-            opening = ids[first[:-1][some]]
-            found[0] += np.bincount(ids, np.repeat(times, np.diff(first)), tokenizer.size)
-            found[1] += np.bincount(opening, times[some], tokenizer.size)
-            found[2] += np.bincount(opening, minlength=tokenizer.size)
-        used = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found.ravel()[used].astype(np.int64))], names=["token", "n"])
-
-    counted = words.select("spelled", "n").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    found = counted.toPandas()  # at most three rows per token
-    out = np.zeros(3 * vocabulary(definition).size)
-    out[found["token"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(3, -1)
-
-
-def spelled_ids(tokenizer: Vocabulary, spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of words given as bytes, and each word's first."""
-    coded = tokenizer.encode_words([word.decode(errors="replace") for word in spelled])
-    return np.frombuffer(b"".join(coded), "<u4"), np.concatenate([[0], np.cumsum([len(c) // 4 for c in coded])]).astype(np.int64)
-
-
-def token_ids(definition: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all words, and each word's first."""
-    packed = vocabulary(definition).word_ids(words)
-    if isinstance(packed, pa.ChunkedArray):
-        packed = packed.combine_chunks()
-    offsets = np.frombuffer(packed.buffers()[1] or bytes(8), np.int64)[packed.offset : packed.offset + len(packed) + 1]
-    ids = np.frombuffer(packed.buffers()[2] or b"", "<u4")[offsets[0] // 4 : offsets[-1] // 4]
-    return ids, (offsets - offsets[0]) // 4
+            found = []
+            for lo, hi in slices(batch.column(0)):
+                text, tokens, lengths = (column.slice(lo, hi - lo) for column in batch.columns)
+                hashes, first, n = np.unique(words_of(texts_of(text, lower=True)).hashes, return_index=True, return_counts=True)
+                (ids, _), (each, _) = unpacked(tokens), unpacked(lengths)
+                opening = np.append(ids, -1)[np.cumsum(each) - each]
+                found.append((hashes, np.where(each > 0, opening, -1)[first], n))
+            if found:
+                hashes, opening, n = map(np.concatenate, zip(*found, strict=True))
+                values, first, code = np.unique(hashes, return_index=True, return_inverse=True)
+                n = np.bincount(code, n, len(values)).astype(np.int64)
+                opening = pa.array(opening[first].astype(np.int32), mask=opening[first] < 0)
+                yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), opening, pa.array(n)], names=["word", "opening", "n"])
+
+    found = texts.select("text", "tokens", "lengths").mapInArrow(count, "word long, opening int, n long")
+    return found.groupBy("word", "opening").agg(F.sum("n").alias("n"))
 
 
 def runs_of(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -183,12 +152,12 @@ def first_topics(windows: np.ndarray, size: int, rounds: int = 40) -> np.ndarray
 
 
 def token_topics(tokens: DataFrame, size: int) -> np.ndarray:
-    """The topic of each token, from all texts. Tokens that no text holds are in the largest topic."""
+    """How often each token occurs in each topic, from all texts."""
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.column(0):
-                ids, bounds = unpacked(row.as_py())
+        for column in (batch.column(0) for batch in batches):
+            for lo, hi in slices(column, TOKEN_BYTES):
+                ids, bounds = unpacked(column.slice(lo, hi - lo))
                 first = runs_of(ids, bounds)
                 full = first[np.diff(first, append=len(ids)) == RUN_TOKENS][::64]
                 yield pa.RecordBatch.from_arrays([pa.array([ids[a : a + RUN_TOKENS].astype(np.int32).tobytes() for a in full], pa.binary())], names=["run"])
@@ -198,7 +167,7 @@ def token_topics(tokens: DataFrame, size: int) -> np.ndarray:
     for _ in range(TOPIC_ROUNDS):
         overall = (by_topic.sum(1, keepdims=True) + 0.1) / (by_topic.sum() + 0.1 * size)
         chance = by_topic + 5 * overall
-        shared = tokens.sparkSession.sparkContext.broadcast((np.log(chance / chance.sum(0)), np.log(by_topic.sum(0) + 1)))
+        shared = tokens.sparkSession.sparkContext.broadcast((np.log(chance / chance.sum(0)).astype(np.float32), np.log(by_topic.sum(0) + 1)))
 
         def refine(texts: Iterator[tuple[np.ndarray, np.ndarray]], shared=shared) -> np.ndarray:
             found = np.zeros((TOPICS, size))
@@ -207,18 +176,27 @@ def token_topics(tokens: DataFrame, size: int) -> np.ndarray:
                     first = runs_of(ids, bounds)
                     member = np.add.reduceat(shared.value[0][ids], first, 0) + shared.value[1]
                     member = np.exp(member - member.max(1, keepdims=True))
-                    member = np.repeat(member / member.sum(1, keepdims=True), np.diff(first, append=len(ids)), 0)
+                    member /= member.sum(1, keepdims=True)
+                    lengths = np.diff(first, append=len(ids))
                     for k in range(TOPICS):
-                        found[k] += np.bincount(ids, member[:, k], size)
+                        found[k] += np.bincount(ids, np.repeat(member[:, k], lengths), size)
             return found.ravel()
 
         by_topic = (np.zeros(TOPICS * size) + summed(tokens, refine)).reshape(TOPICS, size).T
+    return by_topic
+
+
+def largest(by_topic: np.ndarray) -> np.ndarray:
+    """The topic of each token. Tokens that no text holds are in the largest topic."""
     share = by_topic.sum(0) + 1
     return np.argmax(by_topic + 0.1 * share / share.sum(), 1)
 
 
-def attention_weights(tokens: DataFrame, classes: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    """Attention weights learned from all windows of all texts; ``classes`` includes those of a border and of nothing."""
+def attention_weights(tokens: DataFrame, classes: np.ndarray, counts: np.ndarray, topics: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Attention weights learned from all windows of all texts.
+
+    ``classes`` includes those of a border and of nothing. ``topics``, how often each token occurs in each topic, gives a start.
+    """
     size = len(classes) - 2
     context = tokens.sparkSession.sparkContext
 
@@ -232,7 +210,7 @@ def attention_weights(tokens: DataFrame, classes: np.ndarray, counts: np.ndarray
         return found
 
     found = np.zeros(attention.CLASSES**2 + 1) + summed(tokens, count_pairs)
-    p = attention.new_parameters(found[:-1].reshape(attention.CLASSES, -1), counts, size)
+    p = attention.new_parameters(found[:-1].reshape(attention.CLASSES, -1), counts, size, classes, topics)
     passes = int(np.clip(SMALL_CORPUS // max(found[-1], 1), 1, SMALL_PASSES))
     parts = AVERAGES if passes == 1 else 1
     for turn in range(passes * parts if found[-1] else 0):
@@ -242,8 +220,8 @@ def attention_weights(tokens: DataFrame, classes: np.ndarray, counts: np.ndarray
             start, rate = shared.value
             trainer = attention.Trainer(start, classes, rate)
             for ids, bounds in texts:
-                before, after, _ = attention.cut(ids, bounds, size)
-                trainer.learn(before[turn % parts :: parts], after[turn % parts :: parts])
+                before, after, _ = attention.cut(ids, bounds, size, slice(turn % parts, None, parts))
+                trainer.learn(before, after)
             # Each row's change counts as often as the task has moved it.
             return np.concatenate([x for k, v in start.items() for x in (((trainer.p[k] - v).T * trainer.steps[k]).T.ravel(), trainer.steps[k])])
 
@@ -283,8 +261,8 @@ RARE = T.StructType([T.StructField("word", T.LongType()), T.StructField("each",
 class Scorer:
     """What a task needs to score texts."""
 
-    def __init__(self, definition: str, classes: np.ndarray, within: np.ndarray):
-        self.definition, self.classes, self.within = definition, classes, within
+    def __init__(self, classes: np.ndarray, within: np.ndarray):
+        self.classes, self.within = classes, within
         self.model: attention.Predictor | None = None
         self.words, self.word_counts = np.zeros(0, np.uint64), np.zeros(0)
         self.class_words, self.spelled_chance = np.ones(attention.CLASSES), np.zeros(attention.CLASSES)
@@ -305,9 +283,9 @@ class Scorer:
         order = np.argsort(hashes)
         self.words, self.word_counts = hashes[order], counts[order]
 
-    def token_scores(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def token_scores(self, words: Words, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word the class of its first token (or -1), the natural log probability of that class, and that of its spelling given the class."""
-        ids, first = token_ids(self.definition, words)
+        first = np.concatenate([[0], np.cumsum(lengths)])
         bounds = first[words.bounds]
         before, after, place = attention.cut(ids, bounds, len(self.classes))
         out = np.zeros(len(ids) + len(bounds) - 1, np.float32)
@@ -323,7 +301,7 @@ class Scorer:
         spelling = sums(by_class[:-1] + self.within[ids], first) - opening
         return np.where(some, np.append(self.classes[ids], 0)[first[:-1]], -1), opening, spelling
 
-    def score(self, column: pa.Array) -> list[pa.Array]:
+    def score(self, column: pa.Array, tokens: pa.Array, lengths: pa.Array) -> list[pa.Array]:
         """n_tokens, n_known, base_score and score as far as shared words go, and what the scores of the other words take besides their counts."""
         words = words_of(texts_of(column, lower=True))
         coded = pa.array(words.hashes).dictionary_encode()
@@ -332,7 +310,7 @@ class Scorer:
         shared = (self.words[at] == hashes) if len(self.words) else np.zeros(len(hashes), bool)
         count = np.where(shared, self.word_counts[at] if len(self.words) else 0, 0)
         known, base = shared[codes], np.where(shared, self.base(count), 0)[codes]
-        first_class, opening, spelling = self.token_scores(words)
+        first_class, opening, spelling = self.token_scores(words, unpacked(tokens)[0], unpacked(lengths)[0])
         # Every word counts half a time more, as in the base score, and texts end as often as in the corpus.
         closing = float(self.base(np.array(self.texts)))
         smoothing = 10 ** float(self.base(np.array(0)))
@@ -355,28 +333,51 @@ class Scorer:
         ]
 
 
-def fit(train: DataFrame, text: str, tokenizer_path: str) -> tuple[Scorer, DataFrame]:
-    """A scorer learned from all rows of ``train``, and (word, n), the counts of all its words."""
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = file.read()
-    rows = stored(gathered(train.select(F.col(f"`{text}`").cast("string")), definition), "gathered")
-    words = rows.where(F.col("tokens").isNull()).groupBy(F.col("value").alias("word"), F.col("data").alias("spelled")).agg(F.sum("n").alias("n"))
-    words = stored(words, "word-counts")
-    tokens = rows.select("tokens").where(F.col("tokens").isNotNull())
-    anywhere, as_first, openings = token_counts(words, definition)
-    scorer = Scorer(definition, *token_classes(anywhere, token_topics(tokens, len(anywhere))))
+def fit(train: DataFrame, size: int) -> tuple[Scorer, DataFrame]:
+    """A scorer learned from all gathered texts of ``train``, and (word, n), the counts of all its words. Tokens are below ``size``."""
+    words = stored(counted_words(train), "word-counts")
+    tokens = train.select("tokens")
+    by_topic = token_topics(tokens, size)
+    anywhere = np.rint(by_topic.sum(1))
+    scorer = Scorer(*token_classes(anywhere, largest(by_topic)))
     classes = np.concatenate([scorer.classes, [attention.BORDER, attention.NOTHING]])
-    scorer.model = attention.Predictor(attention_weights(tokens, classes, np.bincount(scorer.classes, anywhere, attention.CLASSES)), classes)
+    weights = attention_weights(tokens, classes, np.bincount(scorer.classes, anywhere, attention.CLASSES), by_topic)
+    scorer.model = attention.Predictor(weights, classes)
 
     scorer.texts = train.count()
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scorer.total, scorer.distinct = totals[0] + scorer.texts, totals[1] + (scorer.texts > 0)
+    openings = words.where("opening is not null").groupBy("opening").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
+    scorer.learn_openings(*(np.bincount(openings["opening"], openings[c], size) for c in ("n", "words")))
     common = words.select("word", "n").orderBy(F.col("n").desc(), "word").limit(SHARED_WORDS).toPandas()
-    scorer.learn_openings(as_first, openings)
     scorer.learn_words(common["word"].to_numpy(np.int64).astype(np.uint64), common["n"].to_numpy(float))
     return scorer, words.select("word", "n")
 
 
+def part_scores(texts: DataFrame, scorer: Scorer) -> DataFrame:
+    """(key, held_out, row) of each gathered text and what ``Scorer.score`` makes of it."""
+    shared = texts.sparkSession.sparkContext.broadcast(scorer)
+    kept = texts.select("key", "held_out", "row", "text", "tokens", "lengths")
+    schema = T.StructType(
+        [
+            *kept.schema.fields[:3],
+            T.StructField("n_tokens", T.LongType()),
+            T.StructField("n_known", T.LongType()),
+            T.StructField("base_part", T.DoubleType()),
+            T.StructField("score_part", T.DoubleType()),
+            T.StructField("rare", T.ArrayType(RARE)),
+        ]
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in slices(batch.column(3)):
+                columns = batch.slice(lo, hi - lo).columns
+                yield pa.RecordBatch.from_arrays([*columns[:3], *shared.value.score(*columns[3:])], names=schema.names)
+
+    return kept.mapInArrow(run, schema)
+
+
 def text_scores(df: DataFrame, key: str, text: str, tokenizer_path: str) -> DataFrame:
     """(key, held_out, n_tokens, n_known, train_tokens, base_score, score) of every row.
 
@@ -385,17 +386,12 @@ def text_scores(df: DataFrame, key: str, text: str, tokenizer_path: str) -> Data
     the base and the language model, so no text falls far below its base. Null and empty texts consist of their
     end. Repeated rows are scored each.
     """
-    scorer, word_counts = fit(df.where(~held_out(key)), text, tokenizer_path)
-    shared = df.sparkSession.sparkContext.broadcast(scorer)
-    fields = [
-        T.StructField("n_tokens", T.LongType()),
-        T.StructField("n_known", T.LongType()),
-        T.StructField("base_part", T.DoubleType()),
-        T.StructField("score_part", T.DoubleType()),
-        T.StructField("rare", T.ArrayType(RARE)),
-    ]
+    with open(tokenizer_path, encoding="utf-8") as file:
+        definition = file.read()
     rows = df.select(F.col(f"`{key}`").alias("key"), held_out(key).alias("held_out"), F.monotonically_increasing_id().alias("row"), F.col(f"`{text}`").alias("text"))
-    rows = stored(map_texts(rows, ["key", "held_out", "row"], "text", fields, lambda column: shared.value.score(column)), "shared-scores")
+    texts = stored(gathered(rows, definition, ("key", "held_out", "row")), "gathered", "zstd")
+    scorer, word_counts = fit(texts.where(~F.col("held_out")), vocabulary(definition).size)
+    rows = stored(part_scores(texts, scorer), "shared-scores")
     joined = rows.select("row", F.inline("rare")).join(word_counts, "word", "left")
     n, smoothing = F.coalesce("n", F.lit(0)), 0.5 / (scorer.total + 0.5 * (scorer.distinct + 1))
     by_model = F.col("each") * F.greatest(n - DISCOUNT, F.lit(0.0)) + F.col("spelled")

@@ -31,6 +31,22 @@ def test_tokens_match_the_library(documents, vocabulary_file):
         assert got[k]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_joined_words_have_the_same_tokens(vocabulary_file):
+    """Encoding many words in one go gives the library's ids, whatever characters they hold."""
+    rng = random.Random(12)
+    letters = ["abcdefghij", "the'sll're've", "09 \n", "ÀÉßéü×÷", "-=<|>&", "的e\u0301\x01\x02\x7f\x85\xa0", "ąЖŸ"]
+    texts = [*ODD_TEXTS, "a<|endoftext|>b", "x" * 5000]
+    texts += ["".join(rng.choice(rng.choice(letters)) for _ in range(200)) for _ in range(300)]
+    with open(vocabulary_file, encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    words = bpe.words_of(bpe.texts_of(pa.array(texts)))
+    ids, lengths = vocabulary.tokens_of(words)
+    data = words.texts.data.tobytes()
+    for k, found in enumerate(np.split(ids, np.cumsum(lengths)[:-1])):
+        word = data[words.starts[k] : words.ends[k]].decode()
+        assert found.tolist() == vocabulary.tokenizer.encode(word, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("leaf", [1, 3, 16, 50])
 def test_tree_encoding_of_runs(vocabulary_file, leaf):
     with open(vocabulary_file, encoding="utf-8") as file:
