@@ -88,7 +88,7 @@ def extended(vectors: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def attend(query: np.ndarray, key: np.ndarray, value: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Attention weights (window, place, place), their sums, and what they gather (window, place, VALUE).
+    """Attention weights (window, place, place) before they are divided by their sums, the sums, and what the weights gather (window, place, VALUE).
 
     There may be queries for the last places only.
     """
@@ -100,6 +100,13 @@ def attend(query: np.ndarray, key: np.ndarray, value: np.ndarray, near: np.ndarr
     return weights, total, gathered[:, :, :VALUE] / total
 
 
+def class_logits(gathered: np.ndarray, last: np.ndarray, p: dict[str, np.ndarray]) -> np.ndarray:
+    """Logits of the next class (place, class) from what attention gathers and the last token's class."""
+    logits = gathered @ p["out"]
+    logits += p["last"].take(last, 0)
+    return logits
+
+
 class Predictor:
     """A fitted model with the vectors of all tokens put together."""
 
@@ -110,12 +117,12 @@ class Predictor:
     def class_log_probabilities(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Natural log probability of the class of each token in ``after`` at the places past the context."""
         scored = before[:, CONTEXT:]
-        _, _, gathered = attend(self.query[scored], self.key[before], self.value[before], self.p["near"])
-        logits = gathered.reshape(-1, VALUE) @ self.p["out"]
-        logits += self.p["last"][self.classes[scored].ravel()]
-        right = logits[np.arange(len(logits)), self.classes[after[:, CONTEXT:]].ravel()]
+        _, _, gathered = attend(self.query.take(scored, 0), self.key.take(before, 0), self.value.take(before, 0), self.p["near"])
+        right = np.minimum(self.classes.take(after[:, CONTEXT:].ravel()), CLASSES - 1)
+        logits = class_logits(gathered.reshape(-1, VALUE), self.classes.take(scored.ravel()), self.p)
+        chosen = logits.take(np.arange(len(right)) * CLASSES + right)
         np.exp(logits, out=logits)
-        return (right - np.log(logits @ np.ones(CLASSES, np.float32))).reshape(len(before), -1)
+        return (chosen - np.log(logits @ np.ones(CLASSES, np.float32))).reshape(len(before), -1)
 
 
 def gradients(p: dict[str, np.ndarray], classes: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -123,39 +130,54 @@ def gradients(p: dict[str, np.ndarray], classes: np.ndarray, x: np.ndarray, y: n
 
     Those of "token" are only for the distinct tokens, which come second.
     """
-    of = classes[x]
-    query, key, value = extended(p["token"][x] + p["shared"][of], of)
-    query = query[:, CONTEXT:]
-    weights, total, gathered = attend(query, key, value, p["near"])
-    weights /= total
-    last, right = of[:, CONTEXT:].ravel(), classes[y[:, CONTEXT:]].ravel()
-    real = last != NOTHING
-    share = (real / max(1, real.sum())).astype(np.float32)
-    d_logits = gathered.reshape(-1, VALUE) @ p["out"]
-    d_logits += p["last"][last]
-    np.exp(d_logits, out=d_logits)
-    d_logits *= (share / (d_logits @ np.ones(CLASSES, np.float32)))[:, None]
-    d_logits[np.arange(len(last)), np.minimum(right, CLASSES - 1)] -= share
-    d_gathered = (d_logits @ p["out"].T).reshape(gathered.shape)
-    d_scores = d_gathered @ value[:, :, :VALUE].transpose(0, 2, 1)
-    d_scores -= (d_gathered * gathered).sum(2, keepdims=True)
-    d_scores *= weights
-    d_vectors = np.zeros((*x.shape, 2 * KEY + VALUE), np.float32)
-    d_vectors[:, CONTEXT:, :KEY] = d_scores @ key[:, :, :KEY]
-    d_vectors[:, :, KEY : 2 * KEY] = d_scores.transpose(0, 2, 1) @ query[:, :, :KEY]
-    d_vectors[:, :, 2 * KEY :] = weights.transpose(0, 2, 1) @ d_gathered
     # Numpy sorts 16-bit numbers in linear time.
     order = np.argsort(x.astype(np.uint16 if len(classes) <= 1 << 16 else np.int64), axis=None, kind="stable")
-    ordered = x.ravel()[order]
-    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    ordered = x.take(order)
+    opens = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=opens[1:])
+    first = np.flatnonzero(opens)
     tokens = ordered[first]
-    d_token = np.add.reduceat(d_vectors.reshape(x.size, -1)[order], first, 0)
+    number = np.empty(x.shape, np.int64)
+    number.ravel()[order] = np.cumsum(opens) - 1
+    of = classes.take(tokens)
+    vectors = extended(p["token"].take(tokens, 0) + p["shared"].take(of, 0), of)
+    query, key, value = (v.take(n, 0) for v, n in zip(vectors, (number[:, CONTEXT:], number, number), strict=True))
+    weights, total, gathered = attend(query, key, value, p["near"])
+
+    # Places in the order of the class before them, so that each class has a range of rows.
+    last = classes.take(x[:, CONTEXT:].ravel())
+    by_class = np.argsort(last.astype(np.uint8), kind="stable")
+    borders = np.searchsorted(last.take(by_class), np.arange(CLASSES + 2)).tolist()
+    right = np.minimum(classes.take(y[:, CONTEXT:].ravel().take(by_class)), CLASSES - 1)
+    real = borders[NOTHING]
+    flat = gathered.reshape(-1, VALUE).take(by_class, 0)
+    chances = class_logits(flat, last.take(by_class), p)
+    np.exp(chances, out=chances)
+    sums = chances @ np.ones(CLASSES, np.float32)
+    share = np.float32(1 / max(1, real)) / sums
+    share[real:] = 0
+    # Times its share, each row is the gradient of its logits.
+    chances.ravel()[np.arange(len(right)) * CLASSES + right] -= sums
+    d_last = np.stack([share[a:b] @ chances[a:b] for a, b in zip(borders[:-1], borders[1:], strict=True)])
+    d_gathered = np.empty((len(last), VALUE + 1), np.float32)
+    d_gathered[by_class, :VALUE] = (chances @ p["out"].T) * share[:, None]
+    d_gathered = d_gathered.reshape(*gathered.shape[:2], -1)
+    d_gathered[:, :, :VALUE] /= total
+    # The value's last dimension is one: it takes off the mean over the places read.
+    d_gathered[:, :, VALUE] = -np.einsum("wpv,wpv->wp", d_gathered[:, :, :VALUE], gathered)
+    d_scores = d_gathered @ value.transpose(0, 2, 1)
+    d_scores *= weights
+    d_vectors = np.zeros((*x.shape, 2 * KEY + VALUE), np.float32)
+    np.matmul(d_scores, key[:, :, :KEY], out=d_vectors[:, CONTEXT:, :KEY])
+    np.matmul(d_scores.transpose(0, 2, 1), query[:, :, :KEY], out=d_vectors[:, :, KEY : 2 * KEY])
+    np.matmul(weights.transpose(0, 2, 1), d_gathered[:, :, :VALUE], out=d_vectors[:, :, 2 * KEY :])
+    d_token = np.add.reduceat(d_vectors.reshape(x.size, -1).take(order, 0), first, 0)
     near = np.bincount(np.maximum(DISTANCE[CONTEXT:], 0).ravel(), (d_scores.sum(0) * CAUSAL[CONTEXT:]).ravel(), WINDOW).astype(np.float32)
     return {
-        "last": members(last) @ d_logits,
-        "shared": members(classes[tokens]) @ d_token,
+        "last": d_last,
+        "shared": members(of) @ d_token,
         "near": near,
-        "out": gathered.reshape(-1, VALUE).T @ d_logits,
+        "out": (flat * share[:, None]).T @ chances,
         "token": d_token,
     }, tokens
 
@@ -185,10 +207,15 @@ class Trainer:
                     self.move(k, tokens if k == "token" else slice(None), d)
 
     def move(self, k: str, at: np.ndarray | slice, d: np.ndarray) -> None:
-        self.steps[k][at] += 1
-        step = self.steps[k][at].reshape(-1, *[1] * (d.ndim - 1)).astype(np.float32)
-        mean = self.mean[k][at] * np.float32(0.9) + np.float32(0.1) * d
-        square = self.square[k][at] * np.float32(0.99) + np.float32(0.01) * d * d
-        self.mean[k][at], self.square[k][at] = mean, square
-        change = (mean / (1 - np.float32(0.9) ** step)) / (np.sqrt(square / (1 - np.float32(0.99) ** step)) + np.float32(1e-6))
-        self.p[k][at] -= np.float32(self.rate) * change
+        mean, square, steps = ((x[k].take(at, 0) if isinstance(at, np.ndarray) else x[k]) for x in (self.mean, self.square, self.steps))
+        steps = steps + 1
+        mean = mean * np.float32(0.9) + np.float32(0.1) * d
+        square = square * np.float32(0.99) + np.float32(0.01) * d * d
+        self.mean[k][at], self.square[k][at], self.steps[k][at] = mean, square, steps
+        # Both means start at zero, which the step's number makes up for.
+        number = steps.reshape(-1, *[1] * (d.ndim - 1)).astype(np.float32)
+        change = np.sqrt(square / (1 - np.float32(0.99) ** number))
+        change += np.float32(1e-6)
+        np.divide(mean, change, out=change)
+        change *= np.float32(self.rate) / (1 - np.float32(0.9) ** number)
+        self.p[k][at] -= change

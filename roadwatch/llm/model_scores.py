@@ -11,7 +11,6 @@ driver gets only sums whose size depends on the vocabulary.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.llm import attention
-from roadwatch.llm.bpe import packed_ids, vocabulary, word_vocabulary
+from roadwatch.llm.bpe import packed_ids, vocabulary, vocabulary_size, word_vocabulary
 from roadwatch.llm.perplexity_rules import sums
 from roadwatch.llm.store import share_package, stored
 from roadwatch.llm.text import Words, give_back_memory, map_texts, slices, texts_of, words_of
@@ -39,9 +38,12 @@ DISCOUNT = 0.75
 TOPICS = 8
 # Share of a word's probability that is left independent of the words before it.
 GENERAL = 0.02
-CHUNK = 64
-# Bytes of packed tokens that are handled at a time.
-TOKEN_BYTES = 1 << 18
+# Windows scored at a time.
+CHUNK = 128
+# Tokens that are handled at a time.
+SLICE_TOKENS = 1 << 16
+# Numbers that are added up at a time.
+PIECE = 1 << 14
 # Tokens of the runs that are each taken to be of one topic.
 RUN_TOKENS = 32
 
@@ -59,7 +61,7 @@ def gathered(texts: DataFrame, definition: str, keep: tuple[str, ...] = ()) -> D
         words = words_of(texts_of(column, lower=True))
         ids, lengths = vocabulary(shared.value).tokens_of(words)
         first = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-        return [column, packed(ids, first[words.bounds]), packed(lengths, words.bounds)]
+        return [column, packed(ids.astype(token_type(vocabulary(shared.value).size)), first[words.bounds]), packed(lengths, words.bounds)]
 
     fields = [T.StructField("text", T.StringType()), T.StructField("tokens", T.BinaryType()), T.StructField("lengths", T.BinaryType())]
     return map_texts(texts, list(keep), "text", fields, encode, lambda: vocabulary(shared.value).forget())
@@ -71,27 +73,42 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)]).cast(pa.binary())
 
 
-def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers that ``packed`` put into a column, and each row's first."""
+def token_type(size: int) -> type:
+    """What ids below ``size`` are stored as. Every pass over the texts reads them, so they are kept short."""
+    return np.uint16 if size <= 1 << 16 else np.int32
+
+
+def unpacked(column: pa.Array, kind: type = np.int32) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of this type that ``packed`` put into a column, and each row's first."""
     rows = packed_ids(column)
-    return rows.data.view(np.int32).astype(np.int64), rows.offsets // 4
+    return rows.data.view(kind).astype(np.int64), rows.offsets // np.dtype(kind).itemsize
+
 
+def in_slices(column: pa.Array, kind: type) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What ``unpacked`` gives for a few texts at a time."""
+    for lo, hi in slices(column, SLICE_TOKENS * np.dtype(kind).itemsize):
+        yield unpacked(column.slice(lo, hi - lo), kind)
 
-def summed(tokens: DataFrame, function: Callable[[Iterator[tuple[np.ndarray, np.ndarray]]], np.ndarray]) -> np.ndarray | float:
-    """The sum of the arrays that ``function`` makes of each task's texts; 0 without texts. Tasks add up most of them."""
+
+def summed(tokens: DataFrame, size: int, function: Callable[[Iterator[tuple[np.ndarray, np.ndarray]]], np.ndarray]) -> np.ndarray | float:
+    """The sum of the arrays that ``function`` makes of each task's texts, whose ids are below ``size``; 0 without texts.
+
+    Tasks add them up piece by piece, so the driver gets a single array.
+    """
+    kind = token_type(size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = (batch.column(0) for batch in batches)
-        value = function(unpacked(column.slice(lo, hi - lo)) for column in columns for lo, hi in slices(column, TOKEN_BYTES))
-        yield pa.RecordBatch.from_arrays([pa.array([value.astype(np.float32).tobytes()], pa.binary())], names=["value"])
+        value = function(texts for batch in batches for texts in in_slices(batch.column(0), kind))
+        pieces = [value[a : a + PIECE].astype(np.float32).tobytes() for a in range(0, len(value), PIECE)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.binary())], names=["piece", "value"])
         give_back_memory()
 
-    made = tokens.mapInArrow(run, "value binary").rdd.map(lambda row: np.frombuffer(row[0], np.float32).astype(np.float64))
-    depth = max(2, math.ceil(math.log(max(made.getNumPartitions(), 1), 4)))
-    return made.treeAggregate(0.0, lambda a, b: a + b, lambda a, b: a + b, depth)
+    made = tokens.mapInArrow(run, "piece int, value binary").rdd.map(lambda row: (row[0], np.frombuffer(row[1], np.float32).astype(np.float64)))
+    found = sorted(made.reduceByKey(lambda a, b: a + b).collect(), key=lambda piece: piece[0])
+    return np.concatenate([value for _, value in found]) if found else 0.0
 
 
-def counted_words(texts: DataFrame) -> DataFrame:
+def counted_words(texts: DataFrame, size: int) -> DataFrame:
     """(word, opening, n): the hash of each distinct word, its first token (null if it has none), and how often it stands in the gathered texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +117,7 @@ def counted_words(texts: DataFrame) -> DataFrame:
             for lo, hi in slices(batch.column(0)):
                 text, tokens, lengths = (column.slice(lo, hi - lo) for column in batch.columns)
                 hashes, first, n = np.unique(words_of(texts_of(text, lower=True)).hashes, return_index=True, return_counts=True)
-                (ids, _), (each, _) = unpacked(tokens), unpacked(lengths)
+                (ids, _), (each, _) = unpacked(tokens, token_type(size)), unpacked(lengths)
                 opening = np.append(ids, -1)[np.cumsum(each) - each]
                 found.append((hashes, np.where(each > 0, opening, -1)[first], n))
             if found:
@@ -114,6 +131,13 @@ def counted_words(texts: DataFrame) -> DataFrame:
     return found.groupBy("word", "opening").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(words: DataFrame, most: int) -> DataFrame:
+    """(word, n) of the most frequent words, ``most`` at most. Words of equal count are all in or all out, so nothing has to be sorted in one place."""
+    counts = words.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("n", ascending=False)
+    taken = counts["n"][counts["words"].cumsum() <= most]
+    return words.select("word", "n").where(F.col("n") >= int(taken.min())) if len(taken) else words.select("word", "n").limit(0)
+
+
 def runs_of(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The first token of each run of at most RUN_TOKENS tokens of one text."""
     place = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
@@ -130,13 +154,15 @@ def first_topics(windows: np.ndarray, size: int, rounds: int = 40) -> np.ndarray
     counted = np.zeros((len(windows), len(frequent)), np.float32)
     np.add.at(counted, (row[column[token] >= 0], column[token[column[token] >= 0]]), 1)
     # Start from windows that are least like those chosen before.
-    scaled = np.sqrt(counted) / np.maximum(np.sqrt(counted.sum(1, keepdims=True)), 1)
+    scaled = np.sqrt(counted)
+    scaled /= np.maximum(np.sqrt(counted.sum(1, keepdims=True)), 1)
     likeness = np.zeros(len(windows))
     member = np.zeros((len(windows), TOPICS), np.float32)
     for k in range(TOPICS if len(windows) else 0):
         near = scaled @ scaled[np.argmin(likeness)]
         member[:, k] = near**2 + 1e-3
         likeness = np.maximum(likeness, near)
+    del scaled
     member /= np.maximum(member.sum(1, keepdims=True), 1e-9)
     overall = (counted.sum(0) + 0.1) / (counted.sum() + 0.1 * len(frequent))
     for _ in range(rounds):
@@ -152,14 +178,18 @@ def token_topics(tokens: DataFrame, size: int) -> np.ndarray:
     """How often each token occurs in each topic, from all texts."""
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for column in (batch.column(0) for batch in batches):
-            for lo, hi in slices(column, TOKEN_BYTES):
-                ids, bounds = unpacked(column.slice(lo, hi - lo))
+        for batch in batches:
+            for ids, bounds in in_slices(batch.column(0), token_type(size)):
                 first = runs_of(ids, bounds)
                 full = first[np.diff(first, append=len(ids)) == RUN_TOKENS][::64]
                 yield pa.RecordBatch.from_arrays([pa.array([ids[a : a + RUN_TOKENS].astype(np.int32).tobytes() for a in full], pa.binary())], names=["run"])
 
-    start = tokens.mapInArrow(some, "run binary").orderBy(F.xxhash64("run"), "run").limit(FIRST_WINDOWS).collect()
+    runs = stored(tokens.mapInArrow(some, "run binary"), "runs")
+    # Every task would send the driver its lowest hashes; only runs that can be among the lowest of all go there.
+    share = 16 * FIRST_WINDOWS / max(runs.count(), 1)
+    if share < 1:
+        runs = runs.where(F.xxhash64("run") < int(share * 2**64) - 2**63)
+    start = runs.orderBy(F.xxhash64("run"), "run").limit(FIRST_WINDOWS).collect()
     by_topic = first_topics(np.array([np.frombuffer(r["run"], np.int32) for r in start], np.int64).reshape(-1, RUN_TOKENS), size)
     for _ in range(TOPIC_ROUNDS):
         overall = (by_topic.sum(1, keepdims=True) + 0.1) / (by_topic.sum() + 0.1 * size)
@@ -179,7 +209,7 @@ def token_topics(tokens: DataFrame, size: int) -> np.ndarray:
                         found[k] += np.bincount(ids, np.repeat(member[:, k], lengths), size)
             return found.ravel()
 
-        by_topic = (np.zeros(TOPICS * size) + summed(tokens, refine)).reshape(TOPICS, size).T
+        by_topic = (np.zeros(TOPICS * size) + summed(tokens, size, refine)).reshape(TOPICS, size).T
     return by_topic
 
 
@@ -206,7 +236,7 @@ def attention_weights(tokens: DataFrame, classes: np.ndarray, counts: np.ndarray
             found[-1] += (-(-(np.diff(bounds) + 1) // (attention.WINDOW - attention.CONTEXT))).sum()
         return found
 
-    found = np.zeros(attention.CLASSES**2 + 1) + summed(tokens, count_pairs)
+    found = np.zeros(attention.CLASSES**2 + 1) + summed(tokens, size, count_pairs)
     p = attention.new_parameters(found[:-1].reshape(attention.CLASSES, -1), counts, size, classes, topics)
     for turn in range(AVERAGES if found[-1] else 0):
         shared = context.broadcast((p, RATE * (1 - turn / AVERAGES)))
@@ -220,7 +250,7 @@ def attention_weights(tokens: DataFrame, classes: np.ndarray, counts: np.ndarray
             # Each row's change counts as often as the task has moved it.
             return np.concatenate([x for k, v in start.items() for x in (((trainer.p[k] - v).T * trainer.steps[k]).T.ravel(), trainer.steps[k])])
 
-        change, at = summed(tokens, learn), 0
+        change, at = summed(tokens, size, learn), 0
         for k, v in p.items():
             moved, steps = change[at : at + v.size].reshape(v.shape), change[at + v.size : at + v.size + len(v)]
             p[k] = v + (moved.T / np.maximum(steps, 1)).T.astype(np.float32)
@@ -305,7 +335,7 @@ class Scorer:
         shared = (self.words[at] == hashes) if len(self.words) else np.zeros(len(hashes), bool)
         count = np.where(shared, self.word_counts[at] if len(self.words) else 0, 0)
         known, base = shared[codes], np.where(shared, self.base(count), 0)[codes]
-        first_class, opening, spelling = self.token_scores(words, unpacked(tokens)[0], unpacked(lengths)[0])
+        first_class, opening, spelling = self.token_scores(words, unpacked(tokens, token_type(len(self.classes)))[0], unpacked(lengths)[0])
         # Every word counts half a time more, as in the base score, and texts end as often as in the corpus.
         closing = float(self.base(np.array(self.texts)))
         smoothing = 10 ** float(self.base(np.array(0)))
@@ -330,7 +360,7 @@ class Scorer:
 
 def fit(train: DataFrame, size: int) -> tuple[Scorer, DataFrame]:
     """A scorer learned from all gathered texts of ``train``, and (word, n), the counts of all its words. Tokens are below ``size``."""
-    words = stored(counted_words(train), "word-counts")
+    words = stored(counted_words(train, size), "word-counts")
     tokens = train.select("tokens")
     by_topic = token_topics(tokens, size)
     anywhere = np.rint(by_topic.sum(1))
@@ -344,7 +374,7 @@ def fit(train: DataFrame, size: int) -> tuple[Scorer, DataFrame]:
     scorer.total, scorer.distinct = totals[0] + scorer.texts, totals[1] + (scorer.texts > 0)
     openings = words.where("opening is not null").groupBy("opening").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
     scorer.learn_openings(*(np.bincount(openings["opening"], openings[c], size) for c in ("n", "words")))
-    common = words.select("word", "n").orderBy(F.col("n").desc(), "word").limit(SHARED_WORDS).toPandas()
+    common = frequent_words(words, SHARED_WORDS).toPandas()
     scorer.learn_words(common["word"].to_numpy(np.int64).astype(np.uint64), common["n"].to_numpy(float))
     return scorer, words.select("word", "n")
 
@@ -385,7 +415,7 @@ def text_scores(df: DataFrame, key: str, text: str, tokenizer_path: str) -> Data
         definition = file.read()
     rows = df.select(F.col(f"`{key}`").alias("key"), held_out(key).alias("held_out"), F.monotonically_increasing_id().alias("row"), F.col(f"`{text}`").alias("text"))
     texts = stored(gathered(rows, definition, ("key", "held_out", "row")), "gathered", "zstd")
-    scorer, word_counts = fit(texts.where(~F.col("held_out")), vocabulary(definition).size)
+    scorer, word_counts = fit(texts.where(~F.col("held_out")), vocabulary_size(definition))
     rows = stored(part_scores(texts, scorer), "shared-scores")
     joined = rows.select("row", F.inline("rare")).join(word_counts, "word", "left")
     n, smoothing = F.coalesce("n", F.lit(0)), 0.5 / (scorer.total + 0.5 * (scorer.distinct + 1))

@@ -8,10 +8,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from samples import ODD_TEXTS
 from tokenizers import Tokenizer
 
-from roadwatch.llm import bpe, licenses, model_scores, perplexity_rules, personal_data, tagger
+from roadwatch.llm import attention, bpe, licenses, model_scores, perplexity_rules, personal_data, tagger
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -206,6 +207,33 @@ def test_model_scores_count_rare_words(documents, vocabulary_file, monkeypatch):
     assert scores[0] == pytest.approx(scores[2]) and scores[1] == pytest.approx(scores[2])
 
 
+def test_frequent_words_are_not_sorted_on_the_driver(spark):
+    """Each task would send as many words as are wanted of all tasks together."""
+    words = spark.range(0, 100, 1, 20).select(F.col("id").alias("word"), F.greatest(F.lit(3), F.col("id") - 80).alias("n"))
+    for most, least in ((100, 0), (99, 84), (10, 90), (0, 100)):
+        found = model_scores.frequent_words(words, most)
+        assert sorted(r["word"] for r in found.collect()) == list(range(least, 100))
+        assert "TakeOrdered" not in found._jdf.queryExecution().toString()
+
+
+def test_summed_sends_the_driver_one_array(spark):
+    """However many tasks there are, their arrays are added up before the driver gets them."""
+    tokens = spark.range(0, 40, 1, 40).select(F.lit(b"\x01\x00").alias("tokens"))
+    found = model_scores.summed(tokens, 9, lambda texts: sum(len(ids) for ids, _ in texts) * np.arange(40_000.0))
+    assert (found == 40 * np.arange(40_000.0)).all()
+
+
+def test_class_chances_add_up_to_one():
+    """The chances of all classes after the same tokens."""
+    rng = np.random.default_rng(2)
+    classes = np.append(np.arange(640) % 64, [0, 64])
+    weights = attention.new_parameters(rng.random((64, 64)), np.ones(64), 640, classes)
+    weights["out"] *= 20
+    model, before = attention.Predictor(weights, classes), rng.integers(0, 640, (3, attention.WINDOW))
+    chances = [np.exp(model.class_log_probabilities(before, np.full_like(before, c))) for c in range(64)]
+    assert np.sum(chances, 0) == pytest.approx(np.ones((3, attention.WINDOW - attention.CONTEXT)), abs=1e-5)
+
+
 def test_attention_learns_in_one_pass_at_any_size(documents, vocabulary_file, monkeypatch):
     """Small and larger tables are read equally often."""
     with open(vocabulary_file, encoding="utf-8") as file:
